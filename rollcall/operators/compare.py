@@ -45,6 +45,16 @@ def key_agreement(
     """
     t = _tagged(left, right, left_key, right_key, left_attribute or attribute, attribute)
     per_value = t.groupBy(KEY, "value").agg(F.sum("l").alias("m"), F.sum("r").alias("n"))
+    return agreement_from_counts(per_value)
+
+
+def value_counts(df: DataFrame, key: str = KEY, attribute: str = "job") -> DataFrame:
+    """Per (key, value) record counts of one roster, the NULL key and value included."""
+    return df.groupBy(F.col(key).alias(KEY), F.col(attribute).alias("value")).agg(F.count("*").alias("rows"))
+
+
+def agreement_from_counts(per_value: DataFrame) -> DataFrame:
+    """``key_agreement`` from per (key, value) counts ``emd5, value, m, n`` of the two sides."""
     agree = F.when(F.col(KEY).isNotNull() & F.col("value").isNotNull(), F.col("m") * F.col("n")).otherwise(F.lit(0))
     return per_value.groupBy(KEY).agg(
         F.sum("m").alias("left_rows"),

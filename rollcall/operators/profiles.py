@@ -54,6 +54,11 @@ def entry_lists(
     result to a given set of keys (a frame with an ``emd5`` column).
     """
     counts = _entry_counts(left, right, left_key, right_key, left_job, left_company)
+    return lists_from_counts(counts, keys)
+
+
+def lists_from_counts(counts: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """``entry_lists`` from per (key, entry) counts ``emd5, entry, m, n`` of the two sides."""
     totals = counts.groupBy(KEY).agg(F.sum("m").alias("left_rows"), F.sum("n").alias("right_rows"))
     totals = totals.where((F.col("left_rows") > 0) & (F.col("right_rows") > 0))
     if keys is not None:
@@ -70,6 +75,18 @@ def entry_lists(
     )
 
 
+def profile_from_lists(lists: DataFrame, multiplicity: str = "pairs") -> DataFrame:
+    """Profile rows ``emd5, left_json, right_json`` from ``entry_lists`` rows."""
+    le, re_ = _sides(lists, multiplicity)
+    return lists.select(KEY, json_array(le).alias("left_json"), json_array(re_).alias("right_json"))
+
+
+def entry_counts(df: DataFrame, key: str = KEY, job: str = "job", company: str = "company") -> DataFrame:
+    """Per (non-NULL key, entry) record counts of one roster: ``emd5, entry, rows``."""
+    e = df.select(F.col(key).alias(KEY), json_entry(job, company).alias("entry")).where(F.col(KEY).isNotNull())
+    return e.groupBy(KEY, "entry").agg(F.count("*").alias("rows"))
+
+
 def _expand(lst: Column, times: Column | None = None) -> Column:
     """Entries of a sorted (entry, cnt) list, each repeated cnt (times ``times``) times."""
     def rep(x: Column) -> Column:
@@ -114,9 +131,7 @@ def profile(
     and vice versa.  ``'records'`` gives each record's entry once, the
     documented intent, and is the better choice for keys with many records.
     """
-    lists = entry_lists(left, right, keys=keys, **names)
-    le, re_ = _sides(lists, multiplicity)
-    return lists.select(KEY, json_array(le).alias("left_json"), json_array(re_).alias("right_json"))
+    return profile_from_lists(entry_lists(left, right, keys=keys, **names), multiplicity)
 
 
 def preview_profile(left: DataFrame, right: DataFrame, n: int = 20, multiplicity: str = "pairs", **names) -> DataFrame:

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-class FetchError(RuntimeError):
-    """A URL could not be fetched, or answered with an HTTP error status."""
-
-
 def _fetch_batches(url_column: str, timeout: float):
+    # The task function refers to nothing of this package, so executors need
+    # only the standard library and pyarrow to run it.
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import urllib.error
         import urllib.request
 
+        class FetchError(RuntimeError):
+            """A URL could not be fetched, or answered with an HTTP error status."""
+
         for batch in batches:
             bodies = []
             for url in batch.column(url_column).to_pylist():

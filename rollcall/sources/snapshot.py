@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 COMPLETION_MARKER = "_SUCCESS"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -24,7 +25,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     A folder left by a stopped run has data files but no marker, and counts as
     a miss.
     """
-    return _exists(spark, f"{path.rstrip('/')}/{COMPLETION_MARKER}")
+    return path_exists(spark, f"{path.rstrip('/')}/{COMPLETION_MARKER}")
 
 
 def snapshot(
