@@ -40,6 +40,11 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) ->
     return path
 
 
+# Reading back: a quoted empty field is the empty string and an unquoted one
+# NULL, as they were written; a quoted field may span lines.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export written by ``write_single_csv`` with the same dialect."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
