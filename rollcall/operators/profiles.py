@@ -10,7 +10,7 @@ from the counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.entries import json_array, json_entry, raw_entry
@@ -59,11 +59,14 @@ def entry_lists(
 
 def lists_from_counts(counts: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """``entry_lists`` from per (key, entry) counts ``emd5, entry, m, n`` of the two sides."""
-    totals = counts.groupBy(KEY).agg(F.sum("m").alias("left_rows"), F.sum("n").alias("right_rows"))
-    totals = totals.where((F.col("left_rows") > 0) & (F.col("right_rows") > 0))
+    # Per-key totals as a window over the counts: one shuffle by key, after
+    # which the gathering below needs no further shuffle, and the counts are
+    # computed once instead of once per side of a self-join.
+    per_key = Window.partitionBy(KEY)
+    shared = counts.withColumn("left_rows", F.sum("m").over(per_key)).withColumn("right_rows", F.sum("n").over(per_key))
+    shared = shared.where((F.col("left_rows") > 0) & (F.col("right_rows") > 0))
     if keys is not None:
-        totals = totals.join(keys.select(KEY), KEY, "left_semi")
-    shared = counts.join(totals, KEY, "inner")
+        shared = shared.join(keys.select(KEY), KEY, "left_semi")
     has = F.col("entry").isNotNull()
     return shared.groupBy(KEY, "left_rows", "right_rows").agg(
         F.array_sort(F.collect_list(F.when(has & (F.col("m") > 0), F.struct(F.col("entry"), F.col("m").alias("cnt"))))).alias(

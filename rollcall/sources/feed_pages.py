@@ -120,6 +120,7 @@ def envelope_row_count_check(pages: DataFrame) -> DataFrame:
 def ingest(pages: DataFrame, fields: Sequence[str] = FEED_FIELDS, prefix: str = LEFT_PREFIX) -> DataFrame:
     """The prefixed left roster: every record of each URL's latest good fetch."""
     chosen = latest_fetch_per_url(pages).select("fetch_id")
-    good = good_fetches(pages).join(chosen, "fetch_id", "left_semi")
-    recs = records(good, fields)
+    # Choose first, then parse: only the chosen fetches are parsed a second time.
+    picked = pages.join(chosen, "fetch_id", "left_semi")
+    recs = records(good_fetches(picked), fields)
     return recs.select(*[F.col(f).alias(prefix + f) for f in fields])
