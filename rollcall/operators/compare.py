@@ -154,11 +154,15 @@ def attribute_mismatch_summary(
     left_key: str = KEY,
     right_key: str = KEY,
     left_prefix: str = "",
+    folded: bool = False,
 ) -> DataFrame:
     """One row per compared attribute: agreeing pairs and keys, and both percentages.
 
     All attributes are compared in one pass: each record is unpivoted into one
-    row per attribute before the (key, attribute, value) aggregation.
+    row per attribute before the (key, attribute, value) aggregation.  With
+    ``folded``, values are compared in lower case without leading and
+    trailing spaces, which separates real disagreement from formatting noise;
+    keys are still compared exactly.
     """
     def unpivot(df: DataFrame, key: str, prefix: str, side_l: int, side_r: int) -> DataFrame:
         pairs = ", ".join(f"'{a}', `{prefix}{a}`" for a in attributes)
@@ -171,6 +175,8 @@ def attribute_mismatch_summary(
 
     t = unpivot(left, left_key, left_prefix, 1, 0).unionByName(unpivot(right, right_key, "", 0, 1))
     t = t.where(F.col(KEY).isNotNull())
+    if folded:
+        t = t.withColumn("value", F.lower(F.trim(F.col("value"))))
     per_value = t.groupBy(KEY, "attribute", "value").agg(F.sum("l").alias("m"), F.sum("r").alias("n"))
     agree = F.when(F.col("value").isNotNull(), F.col("m") * F.col("n")).otherwise(F.lit(0))
     per_key = per_value.groupBy(KEY, "attribute").agg(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import align, compare, keys, profiles, shape
+from rollcall.operators import align, compare, keys, profiles, quality, shape
 from rollcall.plans.tables import feed_people, left_roster, registry_people
 
 
@@ -185,3 +185,18 @@ def limit_source(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFra
 def limit_source_ordered(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """The registry roster capped at its first ``n`` rows by row id."""
     return shape.cap(registry_people(spark, tables_dir), n, ["person_id"])
+
+
+def near_miss_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-sided keys the other roster holds in another case or spacing."""
+    return quality.near_miss_keys(*_sides(spark, tables_dir))
+
+
+def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty keys with the most records on each side, with their share."""
+    return quality.hot_keys(*_sides(spark, tables_dir), n=20)
+
+
+def attribute_mismatch_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disagreement on name, job and company once case and surrounding spaces are ignored."""
+    return compare.attribute_mismatch_summary(*_sides(spark, tables_dir), folded=True)
