@@ -31,6 +31,21 @@ def _nulls_like(df: DataFrame, names: Sequence[str]) -> list[Column]:
     return [F.lit(None).cast(types[n]).alias(n) for n in names]
 
 
+def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """The other side's distinct non-NULL keys, as the build side of an anti join.
+
+    Repeated keys collapse before the shuffle, so a hot key on this side is
+    one row.  The keys are grouped together with their length, which the key
+    determines, so the grouping is unchanged; but its output is then not yet
+    partitioned by the key alone, and the join shuffles it once more on the
+    key.  That plain join shuffle is what adaptive execution needs to split a
+    skewed partition of the other side, such as a key that a third of the
+    records carry and the other roster lacks.
+    """
+    keys = df.select(F.col(key).alias("__key")).where(F.col("__key").isNotNull())
+    return keys.select("__key", F.length("__key").alias("__len")).distinct().select("__key")
+
+
 def matched(
     left: DataFrame,
     right: DataFrame,
@@ -59,7 +74,7 @@ def left_only(
 ) -> DataFrame:
     """Left records whose non-NULL key no right record has; right columns NULL."""
     rcols, lcols = _names(columns, prefix)
-    keys = right.select(F.col(rcols[0]).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    keys = _distinct_keys(right, rcols[0])
     kept = left.select(*lcols).where(F.col(lcols[0]).isNotNull())
     kept = kept.join(keys, F.col(lcols[0]) == F.col("__key"), "left_anti")
     return kept.select(*_nulls_like(right, rcols), *lcols)
@@ -70,7 +85,7 @@ def right_only(
 ) -> DataFrame:
     """Right records whose non-NULL key no left record has; left columns NULL."""
     rcols, lcols = _names(columns, prefix)
-    keys = left.select(F.col(lcols[0]).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    keys = _distinct_keys(left, lcols[0])
     kept = right.select(*rcols).where(F.col(rcols[0]).isNotNull())
     kept = kept.join(keys, F.col(rcols[0]) == F.col("__key"), "left_anti")
     return kept.select(*rcols, *_nulls_like(left, lcols))
