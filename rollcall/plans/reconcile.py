@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import align, compare, profiles, shape
 from rollcall.schema import LEFT_PREFIX
+from rollcall.session import work_dir
 from rollcall.sinks.files import write_parquet, write_single_csv
 from rollcall.sources.snapshot import snapshot
 
@@ -53,7 +54,8 @@ def _capped(df: DataFrame, n: int, order_by: Sequence[str] | None) -> DataFrame:
     if n == 0:
         return df
     # An arbitrary sample must be the same sample for every output of the run,
-    # so it is materialised once in the checkpoint folder.
+    # so it is materialised once in the shared checkpoint folder.
+    work_dir(df.sparkSession)
     return shape.cap(df, n, order_by).checkpoint()
 
 
