@@ -29,7 +29,7 @@ def json_entry(name: Column | str, value: Column | str) -> Column:
 def raw_entry(name: Column | str, value: Column | str) -> Column:
     """The same entry built by plain concatenation, without any escaping.
 
-    This reproduces the text of exports made by the original job, where a
+    This reproduces the text of legacy exports, where a
     quote or backslash in the data is copied as it is; ``concat`` gives NULL
     when either input is NULL.
     """

@@ -104,7 +104,7 @@ def metrics(
     both sides, only left, only right.  ``same_attribute_rows``: matched pairs
     with equal non-NULL attribute values.  ``null_key_rows``: records that can
     never match.  ``pct_different`` is (shared keys - agreeing pairs) / shared
-    keys * 100, the original job's figure, which mixes a pair count with a key
+    keys * 100, the headline figure of earlier reports, which mixes a pair count with a key
     count and can be negative when keys repeat; ``pct_different_keys`` is the
     share of shared keys without any agreeing pair.  Both are NULL when no key
     is shared.
@@ -135,7 +135,7 @@ def different_attribute_keys(left: DataFrame, right: DataFrame, attribute: str =
 
 
 def mismatch_percent(left: DataFrame, right: DataFrame, attribute: str = "job", **keys) -> DataFrame:
-    """One row: shared keys, agreeing pairs and the original job's disagreement percentage."""
+    """One row: shared keys, agreeing pairs and the headline disagreement percentage."""
     m = metrics(left, right, attribute, **keys)
     return m.select("n_both", "same_attribute_rows", "pct_different")
 

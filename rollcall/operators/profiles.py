@@ -129,8 +129,8 @@ def profile(
 ) -> DataFrame:
     """Per shared key: a JSON array of ``{job: company}`` entries for each side.
 
-    ``multiplicity='pairs'`` reproduces the original job, which gathered the
-    entries after the join, so each left entry appears once per right record
+    ``multiplicity='pairs'`` gathers the entries after the join, as legacy
+    exports did, so each left entry appears once per right record
     and vice versa.  ``'records'`` gives each record's entry once, the
     documented intent, and is the better choice for keys with many records.
     """
@@ -154,7 +154,7 @@ def preview_profile(left: DataFrame, right: DataFrame, n: int = 20, multiplicity
 def raw_pairs(
     left: DataFrame, right: DataFrame, columns=ALIGN_COLUMNS, prefix: str = LEFT_PREFIX
 ) -> DataFrame:
-    """Per matched pair: the unescaped entry text of each side, as the original job built it."""
+    """Per matched pair: the unescaped entry text of each side, as legacy exports wrote it."""
     pairs = matched(left, right, columns, prefix)
     return pairs.select(
         F.col(columns[0]).alias(KEY),

@@ -2,7 +2,7 @@
 
 Beside the jobs lie ``<query>.sql`` files: for each job whose result plain
 SQL can state, the same result written as a direct, unoptimised query (the
-plain m x n join the original job ran) over views named after the tables.
+plain m x n join) over views named after the tables.
 The tests compare every job with its SQL.
 """
 
@@ -13,11 +13,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The SQL text stating what the job ``name`` returns."""
     return (_HERE / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all jobs that have a reference SQL file."""
+def job_sql_names() -> list[str]:
+    """Names of all jobs that have an SQL file."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))

@@ -1,4 +1,4 @@
--- Metrics from the plain join, as the original job computed them.
+-- Metrics from the plain join, over the plain join.
 WITH m AS (SELECT l.emd5, l.job AS lj, r.job AS rj FROM feed_people l JOIN registry_people r ON l.emd5 = r.emd5),
      c AS (SELECT (SELECT count(DISTINCT emd5) FROM m) AS n_both,
                   (SELECT count(DISTINCT emd5) FROM feed_people WHERE emd5 NOT IN (SELECT emd5 FROM m)) AS n_left_only,

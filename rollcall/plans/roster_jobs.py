@@ -108,7 +108,7 @@ def same_job_pairs_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mismatch_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original job's percentage of shared people with different job titles."""
+    """The headline percentage of shared people with different job titles."""
     return compare.mismatch_percent(*_sides(spark, tables_dir), "job")
 
 
@@ -143,12 +143,12 @@ def string_agg_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def concat_literals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per matched pair, the unescaped entry text the original job produced."""
+    """Per matched pair, the unescaped entry text of legacy exports."""
     return profiles.raw_pairs(left_roster(spark, tables_dir), registry_people(spark, tables_dir))
 
 
 def profile_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per shared key, JSON arrays of entries with the original pair multiplicity."""
+    """Per shared key, JSON arrays of entries with pair multiplicity (one entry per matched pair)."""
     return profiles.profile(*_sides(spark, tables_dir), multiplicity="pairs")
 
 

@@ -14,7 +14,7 @@ def data_dir() -> Path:
 
 
 def table_dirs() -> list[str]:
-    """The folders every reference comparison runs on: sf0.01, and the odd copy when present."""
+    """The folders every SQL comparison runs on: sf0.01, and the odd copy when present."""
     dirs = [data_dir() / "sf0.01"]
     odd = data_dir() / "odd"
     if odd.is_dir():

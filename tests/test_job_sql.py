@@ -1,8 +1,8 @@
-"""Every job with reference SQL returns exactly what the SQL returns."""
+"""Every job with an SQL statement of its result returns exactly what the SQL returns."""
 
 import pytest
 
-from rollcall.plans import feed_jobs, pipeline_jobs, reference_sql, reference_sql_names, roster_jobs
+from rollcall.plans import feed_jobs, pipeline_jobs, job_sql, job_sql_names, roster_jobs
 from tests.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 from tests.conftest import table_dirs
 
@@ -17,16 +17,16 @@ def job(name):
     return None
 
 
-CASES = [n for n in reference_sql_names() if job(n) is not None]
+CASES = [n for n in job_sql_names() if job(n) is not None]
 
 
 def test_every_sql_has_a_job():
-    assert set(reference_sql_names()) == set(CASES)
+    assert set(job_sql_names()) == set(CASES)
 
 
 @pytest.mark.parametrize("tables_dir", table_dirs())
 @pytest.mark.parametrize("name", CASES)
-def test_job_equals_reference_sql(spark, tables_dir, name):
+def test_job_equals_job_sql(spark, tables_dir, name):
     got = rows_of_spark(job(name)(spark, tables_dir))
-    want = rows_of_duckdb(duckdb_over(tables_dir, TABLES), reference_sql(name))
+    want = rows_of_duckdb(duckdb_over(tables_dir, TABLES), job_sql(name))
     assert got == want, diff(got, want)
