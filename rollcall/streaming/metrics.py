@@ -1,4 +1,21 @@
-"""Reconciliation metrics kept current while feed records stream in."""
+"""Reconciliation metrics kept current while feed records stream in.
+
+Every metric is a running total that a micro-batch changes by an amount it
+can compute from its own records:
+
+- agreeing pairs grow by the batch's per (key, value) counts times the fixed
+  right roster's counts for the same (key, value);
+- NULL-key records grow by the batch's NULL-key records;
+- shared and left-only keys grow by the keys seen for the first time, found
+  by Spark's streaming de-duplication, whose state store holds the keys
+  already seen;
+- keys with an agreeing pair grow by the keys whose first agreeing record
+  arrives, found the same way.
+
+So a micro-batch costs its own size plus lookups, not a pass over all records
+so far.  Totals are written per micro-batch; a replayed batch reads the
+totals of the batch before it and rewrites its own.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators import compare
-from rollcall.sources.snapshot import snapshot
+from rollcall.sources.snapshot import path_exists, snapshot
 from rollcall.streaming.common import epoch_path, start
 
-METRICS_SCHEMA = (
-    "n_both bigint, n_left_only bigint, n_right_only bigint, same_attribute_rows bigint, "
-    "null_key_rows bigint, pct_different double, pct_different_keys double, epoch bigint"
+TOTALS_SCHEMA = (
+    "n_both bigint, n_left_only bigint, same_attribute_rows bigint, left_null_key_rows bigint, "
+    "n_same_keys bigint, right_keys bigint, right_null_key_rows bigint, epoch bigint"
 )
+_RUNNING = ("n_both", "n_left_only", "same_attribute_rows", "left_null_key_rows", "n_same_keys")
 
 
 def metrics_stream(
@@ -28,30 +46,91 @@ def metrics_stream(
 ) -> StreamingQuery:
     """Start keeping the metrics row current for a stream of feed records.
 
-    The stream is aggregated to per (key, attribute value) counts by Spark's
-    stateful streaming aggregation, checkpointed with the query.  The fixed
-    right roster is reduced once to the same counts and saved at
-    ``right_counts_path``.  After every micro-batch the metrics row of all
-    records so far is written under ``metrics_path``.
+    The fixed right roster is reduced once to per (key, value) counts and
+    saved at ``right_counts_path``.  After every micro-batch the running
+    totals, from which the metrics row follows, are written under
+    ``metrics_path``; read the row with ``latest_metrics``.
     """
     spark = feed.sparkSession
     right = snapshot(spark, lambda: compare.value_counts(registry, key, attribute), right_counts_path)
-    right = right.select("emd5", "value", F.lit(0).cast("bigint").alias("m"), F.col("rows").alias("n"))
-    left = feed.groupBy(F.col(key).alias("emd5"), F.col(attribute).alias("value")).agg(F.count("*").alias("m"))
+    right_pairs = right.where(F.col("emd5").isNotNull() & F.col("value").isNotNull()).select("emd5", "value", F.col("rows").alias("n"))
+    right_keys = right.where(F.col("emd5").isNotNull()).select("emd5").distinct()
+
+    rows = feed.select(F.col(key).alias("emd5"), F.col(attribute).alias("value"))
+    raw = rows.select(F.lit("row").alias("kind"), "emd5", "value")
+    first_keys = rows.where(F.col("emd5").isNotNull()).select("emd5").dropDuplicates(["emd5"])
+    agreeing = rows.join(right_pairs.select("emd5", "value"), ["emd5", "value"], "left_semi")
+    first_agreeing = agreeing.select("emd5").dropDuplicates(["emd5"])
+    none = F.lit(None).cast("string").alias("value")
+    events = raw.unionByName(first_keys.select(F.lit("key").alias("kind"), "emd5", none)).unionByName(
+        first_agreeing.select(F.lit("same").alias("kind"), "emd5", none)
+    )
+
+    fixed = right.agg(
+        F.count_distinct(F.col("emd5")).alias("right_keys"),
+        F.coalesce(F.sum(F.when(F.col("emd5").isNull(), F.col("rows"))), F.lit(0)).alias("right_null_key_rows"),
+    ).first()
+
+    written: dict[int, dict] = {}
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        counts = batch.select("emd5", "value", "m", F.lit(0).cast("bigint").alias("n")).unionByName(right)
-        per_value = counts.groupBy("emd5", "value").agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
-        row = compare.metrics_from_agreement(compare.agreement_from_counts(per_value))
-        row.write.mode("overwrite").parquet(
-            epoch_path(metrics_path, epoch_id)
-        )
+        kind = F.col("kind")
+        # One pass over the batch: each record looks up its (key, value) count
+        # on the right, each first-seen key whether the right roster holds it.
+        pairs = right_pairs.select(F.col("emd5").alias("__pk"), F.col("value").alias("__pv"), "n")
+        held = right_keys.select(F.col("emd5").alias("__kk"), F.lit(True).alias("__r"))
+        t = batch.join(pairs, (kind == "row") & (F.col("emd5") == F.col("__pk")) & (F.col("value") == F.col("__pv")), "left")
+        t = t.join(held, (kind == "key") & (F.col("emd5") == F.col("__kk")), "left")
+        delta = t.agg(
+            F.coalesce(F.sum(F.when(kind == "row", F.col("n"))), F.lit(0)).alias("pairs"),
+            F.count_if((kind == "key") & F.col("__r").isNotNull()).alias("both"),
+            F.count_if((kind == "key") & F.col("__r").isNull()).alias("left_only"),
+            F.count_if((kind == "row") & F.col("emd5").isNull()).alias("nulls"),
+            F.count_if(kind == "same").alias("same_keys"),
+        ).first()
+        earlier = [e for e in written if e < epoch_id]
+        prev = written[max(earlier)] if earlier else _previous(spark, metrics_path, epoch_id)
+        totals = {
+            "n_both": prev["n_both"] + delta["both"],
+            "n_left_only": prev["n_left_only"] + delta["left_only"],
+            "same_attribute_rows": prev["same_attribute_rows"] + delta["pairs"],
+            "left_null_key_rows": prev["left_null_key_rows"] + delta["nulls"],
+            "n_same_keys": prev["n_same_keys"] + delta["same_keys"],
+            "right_keys": fixed["right_keys"],
+            "right_null_key_rows": fixed["right_null_key_rows"],
+        }
+        schema = TOTALS_SCHEMA.rsplit(", ", 1)[0]
+        out = spark.createDataFrame([tuple(totals[c.split()[0]] for c in schema.split(", "))], schema)
+        out.write.mode("overwrite").parquet(epoch_path(metrics_path, epoch_id))
+        # Kept for the next batch of this run; a restarted run reads the written totals.
+        written[epoch_id] = totals
+
+    return start(events, handle, checkpoint, trigger=trigger)
+
+
+def _previous(spark: SparkSession, metrics_path: str, epoch_id: int) -> dict:
+    zero = {c: 0 for c in _RUNNING}
+    if not path_exists(spark, metrics_path):
+        return zero
+    before = spark.read.schema(TOTALS_SCHEMA).parquet(metrics_path).where(F.col("epoch") < epoch_id)
+    row = before.orderBy(F.desc("epoch")).limit(1).collect()
+    return row[0].asDict() if row else zero
+
 
-    return start(left, handle, checkpoint, output_mode="complete", trigger=trigger)
+def _pct(n_both, agreeing):
+    return (F.try_divide(n_both - agreeing, n_both) * F.lit(100.0)).cast("double")
 
 
 def latest_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
-    """The metrics row written after the newest micro-batch."""
-    rows = spark.read.schema(METRICS_SCHEMA).parquet(metrics_path)
-    newest = rows.agg(F.max("epoch").alias("epoch"))
-    return rows.join(newest, "epoch", "left_semi").drop("epoch")
+    """The metrics row after the newest micro-batch."""
+    rows = spark.read.schema(TOTALS_SCHEMA).parquet(metrics_path)
+    t = rows.orderBy(F.desc("epoch")).limit(1)
+    return t.select(
+        "n_both",
+        "n_left_only",
+        (F.col("right_keys") - F.col("n_both")).alias("n_right_only"),
+        "same_attribute_rows",
+        (F.col("left_null_key_rows") + F.col("right_null_key_rows")).alias("null_key_rows"),
+        _pct(F.col("n_both"), F.col("same_attribute_rows")).alias("pct_different"),
+        _pct(F.col("n_both"), F.col("n_same_keys")).alias("pct_different_keys"),
+    )
