@@ -72,6 +72,7 @@ def run(
     right_order: Sequence[str] | None = None,
     preview_path: str | None = None,
     multiplicity: str = "pairs",
+    export_files: int = 1,
 ) -> Reconciliation:
     """Run the batch job and return its results.
 
@@ -81,7 +82,8 @@ def run(
     ``limit`` each source is capped before any matching, at arbitrary rows or
     at the first rows of ``left_order`` / ``right_order``.  The pairs profile
     is written as one headerless CSV file at ``export_path``, replacing the
-    previous export, and the same-job preview to ``preview_path`` when given.
+    previous export (``export_files`` part files for a large export), and the
+    same-job preview to ``preview_path`` when given.
     """
     if cache and not snapshot_dir:
         raise ValueError("caching needs a snapshot folder")
@@ -91,7 +93,7 @@ def run(
     left = _capped(left, limit, [LEFT_PREFIX + c for c in left_order] if left_order else None)
     right = _capped(right, limit, right_order)
     result = reconcile(left, right, multiplicity=multiplicity)
-    write_single_csv(result.profile, export_path, order_by=["emd5"])
+    write_single_csv(result.profile, export_path, order_by=["emd5"], files=export_files)
     if preview_path:
         write_parquet(result.same_job_preview, preview_path, mode="overwrite")
     return result

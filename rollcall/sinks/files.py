@@ -26,17 +26,24 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> str:
-    """Replace the export at ``path`` with exactly one headerless CSV part file.
+def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), files: int = 1) -> str:
+    """Replace the export at ``path`` with ``files`` headerless CSV part files (one by default).
 
     One file means one writing task: the rows are shuffled into a single
     partition after all upstream work ran in parallel, and sorted there when
-    ``order_by`` is given so that the file is repeatable.
+    ``order_by`` is given so that the file is repeatable.  For a large export,
+    ``files > 1`` range-partitions on ``order_by`` so that many tasks sort and
+    write, and the part files in name order are still in ``order_by`` order.
     """
-    one = df.repartition(1)
-    if order_by:
-        one = one.sortWithinPartitions(*order_by)
-    one.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    if files > 1 and order_by:
+        out = df.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
+    elif files > 1:
+        out = df.repartition(files)
+    else:
+        out = df.repartition(1)
+        if order_by:
+            out = out.sortWithinPartitions(*order_by)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 

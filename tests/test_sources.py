@@ -95,3 +95,19 @@ def test_fetch_urls_fails_on_unreachable_url(spark):
     urls = spark.createDataFrame([(1, f"file://{scratch()}/missing.json")], "fetch_id bigint, url string")
     with pytest.raises(Exception, match="cannot fetch"):
         fetch_urls(urls).collect()
+
+
+def test_csv_export_in_several_ordered_files(spark):
+    from rollcall.sinks.files import read_csv, write_single_csv
+
+    path = scratch() + "/export"
+    df = spark.range(1000).selectExpr("lpad(cast(id AS string), 4, '0') AS emd5", "'[]' AS left_json", "'[]' AS right_json")
+    write_single_csv(df, path, order_by=["emd5"], files=4)
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    assert len(parts) == 4
+    keys = []
+    for part in parts:
+        with open(os.path.join(path, part), encoding="utf-8") as fh:
+            keys += [line.split(",")[0] for line in fh.read().splitlines()]
+    assert keys == sorted(keys) and len(keys) == 1000
+    assert read_csv(spark, path, "emd5 string, left_json string, right_json string").count() == 1000
