@@ -26,9 +26,6 @@ from rollcall.schema import FEED_FIELDS, LEFT_PREFIX
 # Reasons a fetch cannot be ingested, in the order they are tested.
 REASONS = ("http_status", "empty_body", "malformed", "no_rows")
 
-_WS = "' \\t\\n\\r'"
-
-
 def _blank(body: Column) -> Column:
     return body.isNull() | body.rlike(r"^\s*$")
 
@@ -43,8 +40,10 @@ def parse_fetches(pages: DataFrame) -> DataFrame:
     status, body = F.col("status"), F.col("body")
     parse = (status == 200) & ~_blank(body)
     doc = F.when(parse, F.expr("try_parse_json(body)"))
-    starts_object = F.expr(f"left(trim(LEADING {_WS} FROM body), 1) = '{{'")
-    ends_object = F.expr(f"right(trim(TRAILING {_WS} FROM body), 1) = '}}'")
+    # The VARIANT parser stops after the first complete value; wrapped in
+    # brackets, a body holding exactly one value is an array of length 1,
+    # while trailing text or a second value makes the array invalid.
+    single_value = F.expr("json_array_length(concat('[', body, ']'))") == 1
     # Parse each body exactly once.  The parse is produced by a generator,
     # which the optimizer cannot inline into the filters and projections
     # above it; a plain projection would be copied into every condition that
@@ -57,7 +56,7 @@ def parse_fetches(pages: DataFrame) -> DataFrame:
     reason = (
         F.when(status != 200, F.lit("http_status"))
         .when(_blank(body), F.lit("empty_body"))
-        .when(F.col("__doc").isNull() | (starts_object & ~ends_object), F.lit("malformed"))
+        .when(F.col("__doc").isNull() | ~F.coalesce(single_value, F.lit(False)), F.lit("malformed"))
         .when(F.col("__rows").isNull() | ~all_objects, F.lit("no_rows"))
     )
     integral = num_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | num_type.rlike(r"^DECIMAL\(\d+,0\)$")

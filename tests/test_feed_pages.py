@@ -28,6 +28,8 @@ PAGES = [
     (16, "u13", 12, 200, '{"rows":[{"id":9}]} trailing'),
     (17, "u14", 13, 200, '{"rows":[{"id":5},null]}'),
     (18, "u2", 1, 200, '{"rows":[{"id":"8"}],"num_rows":1}'),
+    (19, "u15", 14, 200, '{"rows":[{"id":6}]} {"rows":[]}'),
+    (20, "u16", 15, 200, '  {"rows":[{"id":7}]}\n'),
 ]
 
 REASONS = {
@@ -43,6 +45,7 @@ REASONS = {
     15: "http_status",
     16: "malformed",
     17: "no_rows",
+    19: "malformed",
 }
 
 
@@ -82,9 +85,9 @@ def test_latest_fetch_per_url(pages):
 
 def test_ingest_reads_each_url_once(pages):
     ids = sorted(r.left_id for r in fp.ingest(pages).collect())
-    assert ids == ["3", "8"]
+    assert ids == ["3", "7", "8"]
 
 
 def test_envelope_row_count_check(pages):
     got = {r.fetch_id: (r.num_rows, r.row_count) for r in fp.envelope_row_count_check(pages).collect()}
-    assert got == {13: (5, 1), 14: (None, 1)}
+    assert got == {13: (5, 1), 14: (None, 1), 20: (None, 1)}
