@@ -27,7 +27,8 @@ from rollcall.schema import FEED_FIELDS, LEFT_PREFIX
 REASONS = ("http_status", "empty_body", "malformed", "no_rows")
 
 def _blank(body: Column) -> Column:
-    return body.isNull() | body.rlike(r"^\s*$")
+    """NULL, or nothing but JSON white space (space, tab, line feed, carriage return)."""
+    return body.isNull() | body.rlike("^[ \t\n\r]*$")
 
 
 def parse_fetches(pages: DataFrame) -> DataFrame:
