@@ -56,3 +56,16 @@ def hot_keys(left: DataFrame, right: DataFrame, n: int = 20, left_key: str = KEY
         return best.select(F.lit(side).alias("side"), KEY, "rows", (F.col("rows") / total).alias("share"))
 
     return top(left, left_key, "left").unionByName(top(right, right_key, "right"))
+
+
+def repeated_records(df: DataFrame, ignore: tuple[str, ...] = (), key: str = KEY) -> DataFrame:
+    """Groups of records equal in every column but ``ignore``, with their size.
+
+    One row per group of two or more such records: the shared values, and
+    ``records``, the group's size.  NULLs count as equal values here, as they
+    do in grouping.  Repeated records inflate a key's pair counts (``m × n``),
+    so they are worth knowing before a reconciliation.  The grouping is
+    partially aggregated, so a large group of copies costs one row per task.
+    """
+    cols = [c for c in df.columns if c not in ignore]
+    return df.groupBy(*cols).agg(F.count("*").alias("records")).where(F.col("records") > 1)

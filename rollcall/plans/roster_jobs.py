@@ -200,3 +200,17 @@ def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attribute_mismatch_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Disagreement on name, job and company once case and surrounding spaces are ignored."""
     return compare.attribute_mismatch_summary(*_sides(spark, tables_dir), folded=True)
+
+
+# Columns a database re-import changes: the row id and the change time.
+REIMPORT_CHANGES = ("person_id", "updated_at")
+
+
+def registry_reimports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows repeated by a re-import: equal in all but row id and change time."""
+    return quality.repeated_records(registry_people(spark, tables_dir), ignore=REIMPORT_CHANGES)
+
+
+def feed_repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records delivered more than once, equal in every field including the id."""
+    return quality.repeated_records(feed_people(spark, tables_dir))
