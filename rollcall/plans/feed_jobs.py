@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.session import fresh_path
@@ -31,9 +33,11 @@ def envelope_row_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, roster_path: str, quarantine_path: str) -> DataFrame:
-    """Write the left roster and the quarantine; return the roster read back."""
-    write_parquet(fp.quarantine(pages), quarantine_path)
-    write_parquet(fp.ingest(pages), roster_path)
+    """Write the left roster and the quarantine, as two concurrent jobs; return the roster read back."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(write_parquet, fp.quarantine(pages), quarantine_path), pool.submit(write_parquet, fp.ingest(pages), roster_path)]
+        for f in done:
+            f.result()
     return spark.read.parquet(roster_path)
 
 

@@ -8,6 +8,7 @@ profile export.  No result is collected on the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,12 +89,17 @@ def run(
     if cache and not snapshot_dir:
         raise ValueError("caching needs a snapshot folder")
     base = (snapshot_dir or "").rstrip("/")
-    left = snapshot(spark, lambda: shape.prefix_columns(load_left()), f"{base}/left", enabled=cache, refresh=refresh)
-    right = snapshot(spark, load_right, f"{base}/right", enabled=cache, refresh=refresh)
-    left = _capped(left, limit, [LEFT_PREFIX + c for c in left_order] if left_order else None)
-    right = _capped(right, limit, right_order)
-    result = reconcile(left, right, multiplicity=multiplicity)
-    write_single_csv(result.profile, export_path, order_by=["emd5"], files=export_files)
-    if preview_path:
-        write_parquet(result.same_job_preview, preview_path, mode="overwrite")
+    # The two sources are independent, and so are the two outputs: each pair
+    # runs as concurrent Spark jobs, sharing the cluster's task slots.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lf = pool.submit(snapshot, spark, lambda: shape.prefix_columns(load_left()), f"{base}/left", cache, refresh)
+        rf = pool.submit(snapshot, spark, load_right, f"{base}/right", cache, refresh)
+        left = _capped(lf.result(), limit, [LEFT_PREFIX + c for c in left_order] if left_order else None)
+        right = _capped(rf.result(), limit, right_order)
+        result = reconcile(left, right, multiplicity=multiplicity)
+        outputs = [pool.submit(write_single_csv, result.profile, export_path, ["emd5"], export_files)]
+        if preview_path:
+            outputs.append(pool.submit(write_parquet, result.same_job_preview, preview_path, "overwrite"))
+        for f in outputs:
+            f.result()
     return result
