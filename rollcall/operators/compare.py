@@ -204,3 +204,40 @@ def attribute_mismatch_summary(
         _pct(F.col("n_both"), F.col("same_rows")).alias("pct_different"),
         _pct(F.col("n_both"), F.col("same_keys")).alias("pct_different_keys"),
     )
+
+
+# Date layouts the feed uses for birth dates, tried in this order.
+FEED_DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd")
+
+
+def feed_date(text: str = "birthdate") -> F.Column:
+    """The feed's birth-date text as a date; NULL when no layout fits or the date is impossible."""
+    return F.coalesce(*(F.try_to_date(F.col(text), fmt) for fmt in FEED_DATE_FORMATS))
+
+
+def birthdate_mismatch(left: DataFrame, right: DataFrame, left_key: str = KEY, right_key: str = KEY) -> DataFrame:
+    """One row: how often shared people's birth dates disagree, and unreadable feed dates.
+
+    The feed's text is read as a date first, so ``1984/06/12`` equals the
+    registry's ``1984-06-12``; an unreadable or impossible date agrees with
+    nothing.  Columns: ``n_both, same_pairs, same_keys, pct_different,
+    pct_different_keys`` as for the other attributes, and
+    ``unreadable_feed_dates``, feed records whose non-NULL text is no date.
+    """
+    l = left.select(F.col(left_key).alias(KEY), feed_date().cast("string").alias("birth"), F.col("birthdate"))
+    r = right.select(F.col(right_key).alias(KEY), F.col("birthdate").cast("string").alias("birth"))
+    agreement = _shared(key_agreement(l, r, "birth"))
+    counts = agreement.agg(
+        F.count("*").alias("n_both"),
+        F.coalesce(F.sum("same_pairs"), F.lit(0)).cast("bigint").alias("same_pairs"),
+        F.count_if(F.col("same_pairs") > 0).alias("same_keys"),
+    )
+    unreadable = l.select(F.count_if(F.col("birthdate").isNotNull() & F.col("birth").isNull())).scalar()
+    return counts.select(
+        "n_both",
+        "same_pairs",
+        "same_keys",
+        _pct(F.col("n_both"), F.col("same_pairs")).alias("pct_different"),
+        _pct(F.col("n_both"), F.col("same_keys")).alias("pct_different_keys"),
+        unreadable.alias("unreadable_feed_dates"),
+    )

@@ -214,3 +214,8 @@ def registry_reimports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed records delivered more than once, equal in every field including the id."""
     return quality.repeated_records(feed_people(spark, tables_dir))
+
+
+def birthdate_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often shared people's birth dates disagree once the feed's text is read as a date."""
+    return compare.birthdate_mismatch(*_sides(spark, tables_dir))
