@@ -1,4 +1,4 @@
-"""Command-line entry point: ``spark-submit -m rollcall ...`` or ``python -m rollcall ...``.
+"""Command-line entry point: ``python -m rollcall ...``, or ``spark-submit rollcall/__main__.py ...``.
 
 Runs the whole reconciliation once and prints the metrics row and the
 same-job preview.  Example::
