@@ -132,3 +132,31 @@ def different_attribute(
     """Matched pairs whose attribute values are not both non-NULL and equal."""
     differs = F.coalesce(F.col(prefix + attribute) != F.col(attribute), F.lit(True))
     return matched(left, right, columns, prefix, condition=differs)
+
+
+def preview_same_attribute(
+    left: DataFrame,
+    right: DataFrame,
+    order_by: Sequence[str],
+    n: int = 20,
+    attribute: str = "job",
+    columns: Sequence[str] = ALIGN_COLUMNS,
+    prefix: str = LEFT_PREFIX,
+) -> DataFrame:
+    """The first ``n`` same-attribute pairs in ``order_by`` order (key first, NULLs first).
+
+    Only keys that have an agreeing pair can contribute, and the first ``n``
+    rows come from at most the ``n`` smallest of them.  Those keys are found
+    from per (key, value) counts, without the join; only their records are
+    then joined and sorted, so the preview does not build every pair.
+    """
+    from rollcall.operators.compare import key_agreement
+    from rollcall.operators.shape import preview
+
+    key = columns[0]
+    agreement = key_agreement(left, right, attribute, left_key=prefix + key, right_key=key, left_attribute=prefix + attribute)
+    first = agreement.where(F.col("emd5").isNotNull() & (F.col("same_pairs") > 0)).select(F.col("emd5").alias("__key"))
+    first = F.broadcast(first.orderBy("__key").limit(n))
+    lp = left.join(first, F.col(prefix + key) == F.col("__key"), "left_semi")
+    rp = right.join(first, F.col(key) == F.col("__key"), "left_semi")
+    return preview(same_attribute(lp, rp, attribute, columns, prefix), order_by, n)

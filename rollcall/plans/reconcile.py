@@ -47,7 +47,7 @@ def reconcile(
     profile = profiles.profile(
         left, right, multiplicity, left_job=prefix + "job", left_company=prefix + "company", **keys
     )
-    preview = shape.preview(align.same_attribute(left, right, attribute, prefix=prefix), PREVIEW_ORDER, preview_rows)
+    preview = align.preview_same_attribute(left, right, PREVIEW_ORDER, preview_rows, attribute, prefix=prefix)
     return Reconciliation(metrics, profile, preview, align.align(left, right, prefix=prefix))
 
 

@@ -168,8 +168,7 @@ PREVIEW_SAME_JOB_ORDER = ("emd5", "left_job", "left_name", "left_company", "name
 
 def preview_same_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first twenty same-job pairs in a fixed order."""
-    pairs = align.same_attribute(left_roster(spark, tables_dir), registry_people(spark, tables_dir), "job")
-    return shape.preview(pairs, PREVIEW_SAME_JOB_ORDER, 20)
+    return align.preview_same_attribute(left_roster(spark, tables_dir), registry_people(spark, tables_dir), PREVIEW_SAME_JOB_ORDER, 20)
 
 
 def prefix_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
