@@ -62,11 +62,11 @@ def lists_from_counts(counts: DataFrame, keys: DataFrame | None = None) -> DataF
     # Per-key totals as a window over the counts: one shuffle by key, after
     # which the gathering below needs no further shuffle, and the counts are
     # computed once instead of once per side of a self-join.
+    if keys is not None:
+        counts = counts.join(keys.select(KEY), KEY, "left_semi")
     per_key = Window.partitionBy(KEY)
     shared = counts.withColumn("left_rows", F.sum("m").over(per_key)).withColumn("right_rows", F.sum("n").over(per_key))
     shared = shared.where((F.col("left_rows") > 0) & (F.col("right_rows") > 0))
-    if keys is not None:
-        shared = shared.join(keys.select(KEY), KEY, "left_semi")
     has = F.col("entry").isNotNull()
     return shared.groupBy(KEY, "left_rows", "right_rows").agg(
         F.array_sort(F.collect_list(F.when(has & (F.col("m") > 0), F.struct(F.col("entry"), F.col("m").alias("cnt"))))).alias(
