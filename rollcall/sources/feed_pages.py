@@ -73,13 +73,21 @@ def parse_fetches(pages: DataFrame) -> DataFrame:
 
 def quarantine(pages: DataFrame) -> DataFrame:
     """Every fetch that cannot be ingested, with the first reason that applies."""
-    parsed = parse_fetches(pages.select("fetch_id", "url", "status", "fetched_at", "body"))
-    return parsed.where(F.col("reason").isNotNull()).select("fetch_id", "url", "status", "fetched_at", "reason")
+    return bad_of(parse_fetches(pages.select("fetch_id", "url", "status", "fetched_at", "body")))
 
 
 def good_fetches(pages: DataFrame) -> DataFrame:
     """The good fetches, with their ``rows`` and stated ``num_rows``."""
-    parsed = parse_fetches(pages.select("fetch_id", "url", "status", "fetched_at", "body"))
+    return good_of(parse_fetches(pages.select("fetch_id", "url", "status", "fetched_at", "body")))
+
+
+def bad_of(parsed: DataFrame) -> DataFrame:
+    """The quarantine rows of a ``parse_fetches`` frame."""
+    return parsed.where(F.col("reason").isNotNull()).select("fetch_id", "url", "status", "fetched_at", "reason")
+
+
+def good_of(parsed: DataFrame) -> DataFrame:
+    """The good fetches of a ``parse_fetches`` frame."""
     return parsed.where(F.col("reason").isNull()).drop("reason", "body")
 
 

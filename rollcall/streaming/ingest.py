@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.schema import FEED_FIELDS, LEFT_PREFIX
 from rollcall.sources import feed_pages as fp
-from rollcall.sources.snapshot import path_exists
+from rollcall.sources.snapshot import path_exists, persisted
 from rollcall.streaming.common import epoch_path, start
 
 VERSION_SCHEMA = (
@@ -59,12 +60,13 @@ def ingest_stream(
     """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         cols = batch.select("fetch_id", "url", "status", "fetched_at", "body")
-        fp.quarantine(cols).write.mode("overwrite").parquet(
-            epoch_path(quarantine_path, epoch_id)
-        )
-        good = fp.good_fetches(cols)
+        # The batch feeds two outputs: parse its bodies once and keep the parse.
+        with persisted(fp.parse_fetches(cols), level=StorageLevel.MEMORY_AND_DISK) as (parsed,):
+            fp.bad_of(parsed).write.mode("overwrite").parquet(epoch_path(quarantine_path, epoch_id))
+            _write_versions(batch.sparkSession, fp.good_of(parsed), epoch_id)
+
+    def _write_versions(spark: SparkSession, good: DataFrame, epoch_id: int) -> None:
         candidates = _newest(good.select("url", "fetched_at", "fetch_id"))
         seen = _read(spark, f"{roster_path}/versions", VERSION_SCHEMA).where(F.col("epoch") < epoch_id)
         current = _newest(seen.select("url", "fetched_at", "fetch_id"))
