@@ -47,9 +47,10 @@ def build_session(
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``.  Only when
-    that is unset (a local session, as in tests) is a fresh temporary folder
-    created and registered as the checkpoint folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``.  Only a
+    local session (as in tests) without that setting gets a fresh temporary
+    folder; on a cluster a machine-local folder would not be shared, so the
+    setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,7 +59,9 @@ def work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="rollcall-")
     sc.setCheckpointDir(local)
     return local
