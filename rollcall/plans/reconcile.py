@@ -51,7 +51,8 @@ def reconcile(
     return Reconciliation(metrics, profile, preview, align.align(left, right, prefix=prefix))
 
 
-def _capped(df: DataFrame, n: int, order_by: Sequence[str] | None) -> DataFrame:
+def trial_sample(df: DataFrame, n: int, order_by: Sequence[str] | None) -> DataFrame:
+    """``df`` capped at ``n`` rows (arbitrary, or first by ``order_by``), fixed for the whole run."""
     if n == 0:
         return df
     # An arbitrary sample must be the same sample for every output of the run,
@@ -94,8 +95,8 @@ def run(
     with ThreadPoolExecutor(max_workers=2) as pool:
         lf = pool.submit(snapshot, spark, lambda: shape.prefix_columns(load_left()), f"{base}/left", cache, refresh)
         rf = pool.submit(snapshot, spark, load_right, f"{base}/right", cache, refresh)
-        left = _capped(lf.result(), limit, [LEFT_PREFIX + c for c in left_order] if left_order else None)
-        right = _capped(rf.result(), limit, right_order)
+        left = trial_sample(lf.result(), limit, [LEFT_PREFIX + c for c in left_order] if left_order else None)
+        right = trial_sample(rf.result(), limit, right_order)
         result = reconcile(left, right, multiplicity=multiplicity)
         outputs = [pool.submit(write_single_csv, result.profile, export_path, ["emd5"], export_files)]
         if preview_path:
