@@ -1,15 +1,29 @@
-"""Continuous ingestion of the feed's responses, upserting each URL's records."""
+"""Continuous ingestion of the feed's responses, upserting each URL's records.
+
+Two checkpointed queries read the same stream of fetches:
+
+- the quarantine: every bad fetch with its reason, written by Spark's
+  exactly-once Parquet file sink;
+- the roster: a streaming aggregation keeps, per URL, its newest good fetch
+  (latest time, then larger fetch id) in Spark's state store.  Each
+  micro-batch outputs the URLs it touched with their newest fetch, and those
+  fetches' records are written as a new version of each URL.
+
+Readers see each URL's newest version through ``current_roster``; a late
+fetch stamped earlier than a URL's current one leaves its newest fetch, and
+so the roster, unchanged.  A micro-batch costs its own size: no earlier
+state is read back from files.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.schema import FEED_FIELDS, LEFT_PREFIX
 from rollcall.sources import feed_pages as fp
-from rollcall.sources.snapshot import path_exists, persisted
+from rollcall.sources.snapshot import path_exists
 from rollcall.streaming.common import epoch_path, start
 
 VERSION_SCHEMA = (
@@ -17,13 +31,7 @@ VERSION_SCHEMA = (
     + ", ".join(f"{LEFT_PREFIX}{f} string" for f in FEED_FIELDS)
     + ", epoch bigint"
 )
-QUARANTINE_SCHEMA = "fetch_id bigint, url string, status int, fetched_at timestamp, reason string, epoch bigint"
-
-
-def _newest(versions: DataFrame) -> DataFrame:
-    """Per URL, the fetch id of its newest version (latest time, then larger id)."""
-    m = versions.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("__m"))
-    return m.select("url", F.col("__m.fetched_at").alias("fetched_at"), F.col("__m.fetch_id").alias("fetch_id"))
+QUARANTINE_SCHEMA = "fetch_id bigint, url string, status int, fetched_at timestamp, reason string"
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -33,15 +41,20 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def current_roster(spark: SparkSession, roster_path: str) -> DataFrame:
-    """The roster as upserted so far: the records of each URL's newest good fetch."""
+    """The roster as upserted so far: the records of each URL's newest good fetch.
+
+    A URL touched again without a newer fetch gets the same version once
+    more; the latest copy is read.
+    """
     versions = _read(spark, f"{roster_path}/versions", VERSION_SCHEMA)
-    newest = _newest(versions.select("url", "fetched_at", "fetch_id")).select("fetch_id")
-    return versions.join(newest, "fetch_id", "left_semi").select(*(LEFT_PREFIX + f for f in FEED_FIELDS))
+    newest = versions.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "epoch")).alias("__m"))
+    chosen = newest.select(F.col("__m.fetch_id").alias("fetch_id"), F.col("__m.epoch").alias("epoch"))
+    return versions.join(chosen, ["fetch_id", "epoch"], "left_semi").select(*(LEFT_PREFIX + f for f in FEED_FIELDS))
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     """Every bad fetch seen so far, with its reason."""
-    return _read(spark, quarantine_path, QUARANTINE_SCHEMA).drop("epoch")
+    return _read(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 
 def ingest_stream(
@@ -50,38 +63,32 @@ def ingest_stream(
     quarantine_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Start ingesting a stream of fetches (``fetch_id, url, fetched_at, status, body``).
 
-    Per micro-batch, bad fetches are appended to the quarantine, and each
-    URL's newest good fetch of the batch becomes a new version of that URL's
-    records unless the roster already holds a version at least as new; a
-    late fetch stamped earlier than the URL's current one changes nothing.
+    Returns the two running queries, the quarantine's and the roster's, each
+    with its own checkpoint under ``checkpoint``.
     """
+    parsed = fp.parse_fetches(pages.select("fetch_id", "url", "status", "fetched_at", "body"))
+    writer = fp.bad_of(parsed).writeStream.format("parquet").option("path", quarantine_path)
+    writer = writer.option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine")
+    if trigger:
+        writer = writer.trigger(**trigger)
+    quarantine = writer.start()
+
+    good = parsed.where(F.col("reason").isNull()).select("url", "fetched_at", "fetch_id", "body")
+    newest = good.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "body")).alias("v"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        cols = batch.select("fetch_id", "url", "status", "fetched_at", "body")
-        # The batch feeds two outputs: parse its bodies once and keep the parse.
-        with persisted(fp.parse_fetches(cols), level=StorageLevel.MEMORY_AND_DISK) as (parsed,):
-            fp.bad_of(parsed).write.mode("overwrite").parquet(epoch_path(quarantine_path, epoch_id))
-            _write_versions(batch.sparkSession, fp.good_of(parsed), epoch_id)
-
-    def _write_versions(spark: SparkSession, good: DataFrame, epoch_id: int) -> None:
-        candidates = _newest(good.select("url", "fetched_at", "fetch_id"))
-        seen = _read(spark, f"{roster_path}/versions", VERSION_SCHEMA).where(F.col("epoch") < epoch_id)
-        current = _newest(seen.select("url", "fetched_at", "fetch_id"))
-        stale = candidates.alias("c").join(
-            current.alias("p"),
-            (F.col("c.url") == F.col("p.url"))
-            & (F.struct(F.col("p.fetched_at"), F.col("p.fetch_id")) >= F.struct(F.col("c.fetched_at"), F.col("c.fetch_id"))),
-            "left_semi",
+        chosen = batch.select(
+            F.col("v.fetch_id").alias("fetch_id"), "url", F.lit(200).alias("status"), F.col("v.fetched_at").alias("fetched_at"),
+            F.col("v.body").alias("body"),
         )
-        fresh = candidates.join(stale, ["url", "fetched_at", "fetch_id"], "left_anti").select("fetch_id")
-        chosen = good.join(fresh, "fetch_id", "left_semi")
-        meta = chosen.select("fetch_id", "url", "fetched_at")
-        recs = fp.records(chosen).join(meta, "fetch_id")
+        fetches = fp.good_of(fp.parse_fetches(chosen))
+        recs = fp.records(fetches).join(fetches.select("fetch_id", "url", "fetched_at"), "fetch_id")
         recs.select(
             "url", "fetched_at", "fetch_id", *[F.col(f).alias(LEFT_PREFIX + f) for f in FEED_FIELDS]
         ).write.mode("overwrite").parquet(epoch_path(f"{roster_path}/versions", epoch_id))
 
-    return start(pages, handle, checkpoint, trigger=trigger)
+    roster = start(newest, handle, f"{checkpoint.rstrip('/')}/roster", output_mode="update", trigger=trigger)
+    return [quarantine, roster]

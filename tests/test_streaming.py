@@ -30,10 +30,10 @@ def run_in_two_parts(spark, src, schema, start):
     def stream():
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
 
-    q = start(stream(), {"once": True})
-    q.awaitTermination()
-    q = start(stream(), {"availableNow": True})
-    q.awaitTermination()
+    for trigger in ({"once": True}, {"availableNow": True}):
+        running = start(stream(), trigger)
+        for q in running if isinstance(running, list) else [running]:
+            q.awaitTermination()
 
 
 def test_ingest_stream_restart(spark, tables):
