@@ -13,7 +13,7 @@ from rollcall.sinks.files import read_csv, write_single_csv
 
 SCHEMA = "emd5 string, job string, company string, name string"
 
-# (key, job, company) records of each side; NULL keys never match.
+# Made-up (key, job, company) records of each side; NULL keys never match.
 LEFT = [
     ("a", "Chef", "Acme"),
     ("b", "Chef", "Acme"),

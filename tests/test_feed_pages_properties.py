@@ -18,6 +18,7 @@ RECORD = st.dictionaries(st.sampled_from(FEED_FIELDS + ("phone",)), VALUE, max_s
 
 @st.composite
 def body(draw):
+    """A made-up response body: good, cut off mid-record on purpose, an error object, blank, or bad rows."""
     kind = draw(st.sampled_from(["good", "good", "good", "cut", "error", "empty", "not_object_rows"]))
     records = draw(st.lists(RECORD, max_size=4))
     doc = {"rows": records, "num_rows": draw(st.integers(0, 5))}
