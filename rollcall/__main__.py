@@ -56,6 +56,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--multiplicity", choices=["pairs", "records"], default="pairs")
     p.add_argument("--shuffle-partitions", type=int)
     args = p.parse_args(argv)
+    if args.registry_jdbc_url and not args.jdbc_properties:
+        p.error("--registry-jdbc-url needs --jdbc-properties")
+    if args.cache and not args.snapshots:
+        p.error("--cache needs --snapshots")
 
     from rollcall.plans import reconcile
 
