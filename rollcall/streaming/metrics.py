@@ -122,10 +122,15 @@ def _pct(n_both, agreeing):
 
 
 def latest_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
-    """The metrics row after the newest micro-batch."""
+    """The metrics row after the newest micro-batch (no row before the first one)."""
+    if not path_exists(spark, metrics_path):
+        return spark.createDataFrame([], TOTALS_SCHEMA).select(*_metric_columns())
     rows = spark.read.schema(TOTALS_SCHEMA).parquet(metrics_path)
-    t = rows.orderBy(F.desc("epoch")).limit(1)
-    return t.select(
+    return rows.orderBy(F.desc("epoch")).limit(1).select(*_metric_columns())
+
+
+def _metric_columns() -> list:
+    return [
         "n_both",
         "n_left_only",
         (F.col("right_keys") - F.col("n_both")).alias("n_right_only"),
@@ -133,4 +138,4 @@ def latest_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
         (F.col("left_null_key_rows") + F.col("right_null_key_rows")).alias("null_key_rows"),
         _pct(F.col("n_both"), F.col("same_attribute_rows")).alias("pct_different"),
         _pct(F.col("n_both"), F.col("n_same_keys")).alias("pct_different_keys"),
-    )
+    ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators import profiles
-from rollcall.sources.snapshot import snapshot
+from rollcall.sources.snapshot import path_exists, snapshot
 from rollcall.streaming.common import epoch_path, start
 
 COUNTS_SCHEMA = "emd5 string, entry string, rows bigint, epoch bigint"
@@ -50,6 +50,8 @@ def profile_stream(
 
 def current_profile(spark: SparkSession, profile_path: str) -> DataFrame:
     """The profile table as upserted so far: each key's newest version."""
+    if not path_exists(spark, profile_path):
+        return spark.createDataFrame([], "emd5 string, left_json string, right_json string")
     versions = spark.read.schema(PROFILE_SCHEMA).parquet(profile_path)
     newest = versions.groupBy("emd5").agg(F.max_by(F.struct("left_json", "right_json"), "epoch").alias("p"))
     return newest.select("emd5", F.col("p.left_json").alias("left_json"), F.col("p.right_json").alias("right_json"))
