@@ -69,3 +69,16 @@ def repeated_records(df: DataFrame, ignore: tuple[str, ...] = (), key: str = KEY
     """
     cols = [c for c in df.columns if c not in ignore]
     return df.groupBy(*cols).agg(F.count("*").alias("records")).where(F.col("records") > 1)
+
+
+def folded_overlap_counts(left: DataFrame, right: DataFrame, left_key: str = KEY, right_key: str = KEY) -> DataFrame:
+    """The overlap counts if keys were compared in their folded form.
+
+    Beside ``overlap_counts`` it shows how many more people two rosters would
+    share if keys differing only in case or surrounding spaces matched.
+    """
+    from rollcall.operators.keys import overlap_counts
+
+    lf = left.select(fold(F.col(left_key)).alias(KEY))
+    rf = right.select(fold(F.col(right_key)).alias(KEY))
+    return overlap_counts(lf, rf)

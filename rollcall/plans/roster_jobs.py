@@ -218,3 +218,8 @@ def feed_repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def birthdate_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often shared people's birth dates disagree once the feed's text is read as a date."""
     return compare.birthdate_mismatch(*_sides(spark, tables_dir))
+
+
+def folded_overlap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlap counts with keys compared in lower case without surrounding spaces."""
+    return quality.folded_overlap_counts(*_sides(spark, tables_dir))
