@@ -14,15 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import align, compare, profiles, shape
-from rollcall.schema import LEFT_PREFIX
+from rollcall.schema import LEFT_PREFIX, PREVIEW_ORDER
 from rollcall.session import work_dir
 from rollcall.sinks.files import write_parquet, write_single_csv
 from rollcall.sources.snapshot import snapshot
 
-# Display order of the same-job preview: key, then the left and right values.
-PREVIEW_ORDER = ("emd5", "left_job", "left_name", "left_company", "name", "company")
-
-
 @dataclass
 class Reconciliation:
     """Lazy results of one reconciliation."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.operators import align, compare, keys, profiles, quality, shape
 from rollcall.plans.tables import feed_people, left_roster, registry_people
+from rollcall.schema import PREVIEW_ORDER
 
 
 
@@ -162,13 +163,9 @@ def preview_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.preview_profile(*_sides(spark, tables_dir), n=20)
 
 
-# Display order of the same-job preview: key, then the left and right values.
-PREVIEW_SAME_JOB_ORDER = ("emd5", "left_job", "left_name", "left_company", "name", "company")
-
-
 def preview_same_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first twenty same-job pairs in a fixed order."""
-    return align.preview_same_attribute(left_roster(spark, tables_dir), registry_people(spark, tables_dir), PREVIEW_SAME_JOB_ORDER, 20)
+    return align.preview_same_attribute(left_roster(spark, tables_dir), registry_people(spark, tables_dir), PREVIEW_ORDER, 20)
 
 
 def prefix_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ LEFT_PREFIX = "left_"
 # Columns carried through the alignment, key first, taken from each side.
 ALIGN_COLUMNS = ("emd5", "name", "job", "company")
 
+# Display order of same-job pair previews: key, then the left and right values.
+PREVIEW_ORDER = ("emd5", "left_job", "left_name", "left_company", "name", "company")
+
 # Attributes compared between the two rosters.
 COMPARED_ATTRIBUTES = ("name", "job", "company")
 
