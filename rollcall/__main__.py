@@ -54,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--refresh", action="store_true", help="reload the sources and replace their snapshots")
     p.add_argument("--limit", type=int, default=0, help="cap each source at N rows for a trial run; 0 means no cap")
     p.add_argument("--multiplicity", choices=["pairs", "records"], default="pairs")
+    p.add_argument("--attribute", default="job", help="column compared by the metrics and the preview")
+    p.add_argument("--export-files", type=int, default=1, help="part files of the profile export")
     p.add_argument("--shuffle-partitions", type=int)
     args = p.parse_args(argv)
     if args.registry_jdbc_url and not args.jdbc_properties:
@@ -74,6 +76,8 @@ def main(argv: list[str] | None = None) -> None:
         refresh=args.refresh,
         limit=args.limit,
         multiplicity=args.multiplicity,
+        export_files=args.export_files,
+        attribute=args.attribute,
     )
     result.metrics.show(truncate=False)
     result.same_job_preview.show(truncate=False)

@@ -71,6 +71,7 @@ def run(
     preview_path: str | None = None,
     multiplicity: str = "pairs",
     export_files: int = 1,
+    attribute: str = "job",
 ) -> Reconciliation:
     """Run the batch job and return its results.
 
@@ -81,7 +82,8 @@ def run(
     at the first rows of ``left_order`` / ``right_order``.  The pairs profile
     is written as one headerless CSV file at ``export_path``, replacing the
     previous export (``export_files`` part files for a large export), and the
-    same-job preview to ``preview_path`` when given.
+    same-job preview to ``preview_path`` when given.  ``attribute`` is the
+    compared column of the metrics and the preview (the job title by default).
     """
     if cache and not snapshot_dir:
         raise ValueError("caching needs a snapshot folder")
@@ -93,7 +95,7 @@ def run(
         rf = pool.submit(snapshot, spark, load_right, f"{base}/right", cache, refresh)
         left = trial_sample(lf.result(), limit, [LEFT_PREFIX + c for c in left_order] if left_order else None)
         right = trial_sample(rf.result(), limit, right_order)
-        result = reconcile(left, right, multiplicity=multiplicity)
+        result = reconcile(left, right, attribute=attribute, multiplicity=multiplicity)
         outputs = [pool.submit(write_single_csv, result.profile, export_path, ["emd5"], export_files)]
         if preview_path:
             outputs.append(pool.submit(write_parquet, result.same_job_preview, preview_path, "overwrite"))
