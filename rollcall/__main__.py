@@ -40,6 +40,7 @@ def _registry_loader(spark: SparkSession, args) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the options, run the batch job once, and print its metrics row and preview."""
     p = argparse.ArgumentParser(prog="rollcall", description="Reconcile a feed roster with a registry roster.")
     p.add_argument("--feed", required=True, help="left roster: Parquet records, JSON record files or raw feed pages")
     p.add_argument("--feed-format", choices=["parquet", "json", "pages"], default="parquet")
