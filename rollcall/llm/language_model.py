@@ -67,7 +67,7 @@ class Interpolation:
     weights: np.ndarray  # (BUCKETS, 3)
 
 
-def count_ngrams(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 16_000_000) -> tuple[DataFrame, DataFrame]:
+def count_ngrams(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 10_000_000) -> tuple[DataFrame, DataFrame]:
     """Counts words and pairs of the documents for which ``learn`` holds.
 
     Returns the documents with their blocks, and the written answers to these.

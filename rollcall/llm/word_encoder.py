@@ -18,15 +18,16 @@ _WORD_START = re.compile(r" (?=\w)")
 class WordEncoder:
     """Encodes texts word by word with a vocabulary file of `tokenizers`.
 
-    ``keep`` turns the library's encoding of a word into the value to remember.
-    At most ``most_words`` short words are remembered; then the memory starts
-    afresh.  Longer ones are encoded each time.
+    ``keep`` turns the library's encoding of a word into the value to remember,
+    such that the values of two parts add up to that of the whole.
+    At most about ``most_words`` short words are remembered; those that were not
+    met for longest are forgotten.  Longer ones are encoded each time.
     """
 
     batch_chars = 1_000_000
     longest_word = 60
 
-    def __init__(self, path: str, keep: Callable, most_words: int = 1_000_000):
+    def __init__(self, path: str, keep: Callable, most_words: int = 1_400_000):
         # Spark runs a task for each core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -35,6 +36,7 @@ class WordEncoder:
         self._keep = keep
         self._most_words = most_words
         self._known: dict = {}
+        self._older: dict = {}
 
     def values(self, texts: Iterable[str | None]) -> Iterator[list]:
         """For each text (null: empty) the values of its words, in order."""
@@ -52,14 +54,21 @@ class WordEncoder:
         yield from self._look_up(batch)
 
     def _look_up(self, batch: list[list]) -> Iterator[list]:
-        known = self._known
-        if len(known) > self._most_words:
-            known.clear()
-        new = {word for words in batch for word in words if word not in known}
-        known.update(zip(new, self._encode(new), strict=True))
+        if len(self._known) > self._most_words // 2:
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
+        missing = {word for words in batch for word in words if word not in known}
+        known.update((word, older[word]) for word in missing if word in older)
+        new = missing - older.keys()
+        # A full stop or comma after a letter begins a token too, so such a word
+        # is put together from the bare word and the marks.
+        split = {word: (stem, (word[len(stem) :],)) for word in new if isinstance(word, str) and word[-1:] in (".", ",") and (stem := word.rstrip(".,"))[-1:].isalnum()}
+        whole = {part for parts in split.values() for part in parts if part not in known} | (new - split.keys())
+        known.update(zip(whole, self._encode(whole), strict=True))
+        known.update((word, known[stem] + known[marks]) for word, (stem, marks) in split.items())
         for words in batch:
             yield [known[word] for word in words]
-        for word in new:
+        for word in whole | new:
             if len(word[0] if isinstance(word, tuple) else word) > self.longest_word:
                 del known[word]
 
