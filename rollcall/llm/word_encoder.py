@@ -18,7 +18,7 @@ _WORD_START = re.compile(r" (?=\w)")
 class WordEncoder:
     """Encodes texts word by word with a vocabulary file of `tokenizers`.
 
-    ``keep`` turns the library's encoding of a word into the value to remember,
+    ``keep`` turns the ids of a word into the value to remember,
     such that the values of two parts add up to that of the whole.
     At most about ``most_words`` short words are remembered; those that were not
     met for longest are forgotten.  Longer ones are encoded each time.
@@ -33,6 +33,12 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        # What the vocabulary's model is given for a word after a space, before
+        # the word itself.  A word of plain lower-case letters needs no other
+        # preparation and goes straight to the model.
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        ((probe, _),) = splitter.pre_tokenize_str(normalizer.normalize_str(" a") if normalizer else " a")
+        self._prefix = probe[:-1]
         self._keep = keep
         self._most_words = most_words
         self._known: dict = {}
@@ -40,52 +46,68 @@ class WordEncoder:
 
     def values(self, texts: Iterable[str | None]) -> Iterator[list]:
         """For each text (null: empty) the values of its words, in order."""
-        batch: list[list] = []
+        words: list = []
+        ends = [0]
         chars = 0
         for text in texts:
-            words: list = _WORD_START.split(text or "")
+            start = len(words)
+            words += _WORD_START.split(text or "")
             # The text's start has no space before it; it gets a key of its own.
-            words[0] = (words[0],)
-            batch.append(words)
+            words[start] = (words[start],)
+            ends.append(len(words))
             chars += len(text or "")
             if chars >= self.batch_chars:
-                yield from self._look_up(batch)
-                batch, chars = [], 0
-        yield from self._look_up(batch)
+                yield from self._look_up(words, ends)
+                words, ends, chars = [], [0], 0
+        yield from self._look_up(words, ends)
 
-    def _look_up(self, batch: list[list]) -> Iterator[list]:
+    def _look_up(self, words: list, ends: list[int]) -> Iterator[list]:
         if len(self._known) > self._most_words // 2:
             self._older, self._known = self._known, {}
         known, older = self._known, self._older
-        missing = {word for words in batch for word in words if word not in known}
-        known.update((word, older[word]) for word in missing if word in older)
-        new = missing - older.keys()
+        values = list(map(known.get, words))
+        missing = [i for i, value in enumerate(values) if value is None]
+        new = {words[i] for i in missing}
+        known.update((word, older[word]) for word in new if word in older)
+        new -= known.keys()
         # A full stop or comma after a letter begins a token too, so such a word
         # is put together from the bare word and the marks.
         split = {word: (stem, (word[len(stem) :],)) for word in new if isinstance(word, str) and word[-1:] in (".", ",") and (stem := word.rstrip(".,"))[-1:].isalnum()}
         whole = {part for parts in split.values() for part in parts if part not in known} | (new - split.keys())
-        known.update(zip(whole, self._encode(whole), strict=True))
+        self._encode(whole)
         known.update((word, known[stem] + known[marks]) for word, (stem, marks) in split.items())
-        for words in batch:
-            yield [known[word] for word in words]
+        for i in missing:
+            values[i] = known[words[i]]
         for word in whole | new:
             if len(word[0] if isinstance(word, tuple) else word) > self.longest_word:
                 del known[word]
+        for start, end in zip(ends, ends[1:], strict=False):
+            yield values[start:end]
 
-    def _encode(self, words: Iterable) -> Iterator:
-        batch: list[str] = []
+    def _encode(self, words: set) -> None:
+        """Encodes words and remembers their values."""
+        known, keep, tokenize, prefix = self._known, self._keep, self._tokenizer.model.tokenize, self._prefix
+        others: list = []
         chars = 0
         for word in words:
-            batch.append(word[0] if isinstance(word, tuple) else " " + word)
-            chars += len(batch[-1])
+            if isinstance(word, str) and word.isascii() and word.isalpha() and word.islower():
+                known[word] = keep([token.id for token in tokenize(prefix + word)])
+                continue
+            others.append(word)
+            chars += len(word)
             if chars >= self.batch_chars // 4:
-                yield from map(self._keep, self._tokenizer.encode_batch_fast(batch, add_special_tokens=False))
-                batch, chars = [], 0
-        yield from map(self._keep, self._tokenizer.encode_batch_fast(batch, add_special_tokens=False))
+                self._encode_in_full(others)
+                others, chars = [], 0
+        self._encode_in_full(others)
 
+    def _encode_in_full(self, words: list) -> None:
+        texts = [word[0] if isinstance(word, tuple) else " " + word for word in words]
+        for word, encoding in zip(words, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            self._known[word] = self._keep(encoding.ids)
 
-def _id_bytes(encoding) -> bytes:
-    return array("I", encoding.ids).tobytes()
+
+def _id_bytes(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=1)
