@@ -102,24 +102,27 @@ def approx_overlap_counts(
     left_key: str = KEY,
     right_key: str = KEY,
     lg_nom_entries: int = 16,
+    slices: int = 64,
 ) -> DataFrame:
-    """Estimated overlap counts from two theta sketches built in one pass.
-
-    Each side's non-NULL keys feed a theta sketch; the sketches merge across
-    tasks without any shuffle of keys, and set intersection and difference
-    are taken on the sketches.  Sets smaller than ``2**lg_nom_entries`` keys
-    are counted exactly; larger ones have a relative standard error of about
-    ``1 / sqrt(2**lg_nom_entries)`` of the union size.  Repeated keys do not
-    change a sketch.
+    """Estimated overlap counts from theta sketches built in one pass.
+
+    Keys are dealt into ``slices`` by hash.  In each slice, each side's non-NULL
+    keys feed a theta sketch; sketches of a slice merge across tasks without any
+    shuffle of keys, each slice in a task of its own, and the slices' estimates
+    add up.  That is as exact as sketches of ``slices * 2**lg_nom_entries``
+    entries: up to so many keys are counted exactly, and beyond, a count that is
+    a share ``s`` of the union has a relative standard error of about
+    ``1 / sqrt(s * slices * 2**lg_nom_entries)``, with the defaults 1.6 % for a
+    thousandth of the union.  Repeated keys do not change a sketch.
     """
     t = tagged_keys(left, right, left_key, right_key).where(F.col(KEY).isNotNull())
-    sketches = t.agg(
+    sketches = t.groupBy(F.pmod(F.xxhash64(KEY), F.lit(slices)).alias("slice")).agg(
         F.theta_sketch_agg(F.when(F.col("l") == 1, F.col(KEY)), lg_nom_entries).alias("ls"),
         F.theta_sketch_agg(F.when(F.col("r") == 1, F.col(KEY)), lg_nom_entries).alias("rs"),
     )
-    est = F.theta_sketch_estimate
-    return sketches.select(
-        F.greatest(est(F.theta_intersection("ls", "rs")).cast("double"), F.lit(0.0)).alias("n_both"),
-        F.greatest(est(F.theta_difference("ls", "rs")).cast("double"), F.lit(0.0)).alias("n_left_only"),
-        F.greatest(est(F.theta_difference("rs", "ls")).cast("double"), F.lit(0.0)).alias("n_right_only"),
+    total = lambda sketch: F.coalesce(F.sum(F.theta_sketch_estimate(sketch).cast("double")), F.lit(0.0))
+    return sketches.agg(
+        total(F.theta_intersection("ls", "rs")).alias("n_both"),
+        total(F.theta_difference("ls", "rs")).alias("n_left_only"),
+        total(F.theta_difference("rs", "ls")).alias("n_right_only"),
     )

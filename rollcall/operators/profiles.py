@@ -10,7 +10,7 @@ from the counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.entries import json_array, json_entry, raw_entry
@@ -59,14 +59,15 @@ def entry_lists(
 
 def lists_from_counts(counts: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """``entry_lists`` from per (key, entry) counts ``emd5, entry, m, n`` of the two sides."""
-    # Per-key totals as a window over the counts: one shuffle by key, after
-    # which the gathering below needs no further shuffle, and the counts are
-    # computed once instead of once per side of a self-join.
     if keys is not None:
         counts = counts.join(keys.select(KEY), KEY, "left_semi")
-    per_key = Window.partitionBy(KEY)
-    shared = counts.withColumn("left_rows", F.sum("m").over(per_key)).withColumn("right_rows", F.sum("n").over(per_key))
-    shared = shared.where((F.col("left_rows") > 0) & (F.col("right_rows") > 0))
+    # Shared keys come from partially aggregated totals, and only their entries
+    # are gathered.  The join also compares the keys' lengths: it then has a
+    # shuffle of its own, in which adaptive execution can split the entries of
+    # a hot key that only one side has.
+    totals = counts.groupBy(F.col(KEY).alias("__key")).agg(F.sum("m").alias("left_rows"), F.sum("n").alias("right_rows"))
+    totals = totals.where("left_rows > 0 and right_rows > 0")
+    shared = counts.join(totals, (F.col(KEY) == F.col("__key")) & (F.length(KEY) == F.length("__key")))
     has = F.col("entry").isNotNull()
     return shared.groupBy(KEY, "left_rows", "right_rows").agg(
         F.array_sort(F.collect_list(F.when(has & (F.col("m") > 0), F.struct(F.col("entry"), F.col("m").alias("cnt"))))).alias(

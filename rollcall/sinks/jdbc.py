@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Column types of the profile table: a short key and two JSON documents.
-PROFILE_COLUMN_TYPES = "emd5 VARCHAR(50), left_json {json}, right_json {json}"
+# The profile table's key is short; the two JSON documents get the long text
+# type of the database at hand, which Spark's dialect for it knows.
+PROFILE_COLUMN_TYPES = "emd5 VARCHAR(50)"
 
 
 def write_jdbc(
@@ -34,11 +35,10 @@ def write_jdbc(
     writer.jdbc(url, table, properties=properties)
 
 
-def load_profile_table(df: DataFrame, url: str, table: str, properties: dict, json_type: str = "CLOB", num_partitions: int = 8) -> None:
+def load_profile_table(df: DataFrame, url: str, table: str, properties: dict, num_partitions: int = 8) -> None:
     """Load a profile (``emd5, left_json, right_json``) into one table of that name.
 
-    ``json_type`` is the database's JSON column type, or a text type where it
-    has none (Spark cannot declare a JSON column itself; create such a table
-    beforehand and the load appends to it).
+    Spark cannot declare a JSON column itself; to have one, create the table
+    beforehand and the load appends to it.
     """
-    write_jdbc(df, url, table, properties, PROFILE_COLUMN_TYPES.format(json=json_type), num_partitions)
+    write_jdbc(df, url, table, properties, PROFILE_COLUMN_TYPES, num_partitions)

@@ -6,9 +6,9 @@ member ``rows`` is an array of objects, for example
 and ``num_rows`` do not matter.  Every other fetch is set aside with a reason
 instead of silently giving no records.
 
-Bodies are parsed once per use on the executors by Spark's own JSON parser
-into a ``VARIANT``; fields are then taken by exact name, so a record may lack
-fields or carry extra ones.  A retried URL is read once: its latest good
+Bodies are parsed on the executors by Spark's own JSON reader, of any size,
+into a map for each record; fields are then taken by exact name, so a record
+may lack fields or carry extra ones.  A retried URL is read once: its latest good
 fetch wins, chosen by an aggregate on the URL (partially aggregated, so a URL
 fetched many times costs one row per task) and applied with a join on the
 unique fetch id.
@@ -31,43 +31,51 @@ def _blank(body: Column) -> Column:
     return body.isNull() | body.rlike("^[ \t\n\r]*$")
 
 
+def _with_exact_numbers(body: Column) -> Column:
+    """The body with numbers like 1.50 or 1e3 in quotes, as their digits would be rewritten otherwise.
+
+    Control characters can't stand in JSON text as such, so they can mark
+    escapes and quotes on the way.
+    """
+    escaped = F.replace(F.replace(body, F.lit("\\\\"), F.lit("\2")), F.lit('\\"'), F.lit("\3"))
+    number = r"-?[0-9]++(?:\.[0-9]++(?:[eE][-+]?[0-9]++)?|[eE][-+]?[0-9]++)"
+    marked = F.regexp_replace(escaped, f'("[^"]*+")|({number})', "$1\1$2\1")
+    quoted = F.replace(F.replace(marked, F.lit("\1\1"), F.lit("")), F.lit("\1"), F.lit('"'))
+    exact = F.replace(F.replace(quoted, F.lit("\3"), F.lit('\\"')), F.lit("\2"), F.lit("\\\\"))
+    return F.when(body.rlike(r"[:,\[]\s*-?[0-9]+[.eE]"), exact).otherwise(body)
+
+
 def parse_fetches(pages: DataFrame) -> DataFrame:
     """The fetches with their parse: ``reason`` (NULL when good), ``rows`` and ``num_rows``.
 
-    ``rows`` is the array of record objects (``array<variant>``) of a good
+    ``rows`` is the array of records (``array<map<string,string>>``) of a good
     fetch; ``num_rows`` is the stated count when it is an integer.  The body
     is parsed only for status-200 fetches with a non-blank body.
     """
     status, body = F.col("status"), F.col("body")
     parse = (status == 200) & ~_blank(body)
-    doc = F.when(parse, F.expr("try_parse_json(body)"))
-    # The VARIANT parser stops after the first complete value; wrapped in
-    # brackets, a body holding exactly one value is an array of length 1,
-    # while trailing text or a second value makes the array invalid.
-    single_value = F.expr("json_array_length(concat('[', body, ']'))") == 1
-    # Parse each body exactly once.  The parse is produced by a generator,
-    # which the optimizer cannot inline into the filters and projections
-    # above it; a plain projection would be copied into every condition that
-    # tests the parse.
+    # A body holding exactly one value is an array of length 1 in brackets, and
+    # of length 2 with another value after it.  Trailing text breaks one of the
+    # two, also a bracket that closes the array early.
+    single_value = F.expr("json_array_length(concat('[', body, ']')) = 1 and json_array_length(concat('[', body, ',0]')) = 2")
+    doc = F.when(parse & single_value, F.from_json(_with_exact_numbers(body), "rows array<map<string,string>>, num_rows bigint"))
+    # The parse is produced by a generator, which the optimizer cannot inline
+    # into the filters and projections above it; a plain projection would be
+    # copied into every condition that tests the parse.
     with_doc = pages.select(*pages.columns, F.inline(F.array(F.struct(doc.alias("__doc")))))
-    rows = F.expr("try_variant_get(__doc, '$.rows', 'array<variant>')")
-    num_type = F.expr("schema_of_variant(try_variant_get(__doc, '$.num_rows', 'variant'))")
-    all_objects = F.expr("forall(__rows, x -> startswith(schema_of_variant(x), 'OBJECT'))")
-    with_rows = with_doc.withColumn("__rows", rows)
+    rows = F.col("__doc.rows")
     reason = (
         F.when(status != 200, F.lit("http_status"))
         .when(_blank(body), F.lit("empty_body"))
-        .when(F.col("__doc").isNull() | ~F.coalesce(single_value, F.lit(False)), F.lit("malformed"))
-        .when(F.col("__rows").isNull() | ~all_objects, F.lit("no_rows"))
+        .when(F.col("__doc").isNull(), F.lit("malformed"))
+        .when(rows.isNull() | F.exists(rows, lambda x: x.isNull()), F.lit("no_rows"))
     )
-    integral = num_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | num_type.rlike(r"^DECIMAL\(\d+,0\)$")
-    num_rows = F.when(integral, F.expr("try_variant_get(__doc, '$.num_rows', 'bigint')"))
-    out = with_rows.withColumn("reason", reason)
+    out = with_doc.withColumn("reason", reason)
     return out.select(
         *[c for c in pages.columns],
         "reason",
-        F.when(F.col("reason").isNull(), F.col("__rows")).alias("rows"),
-        F.when(F.col("reason").isNull(), num_rows).alias("num_rows"),
+        F.when(F.col("reason").isNull(), rows).alias("rows"),
+        F.when(F.col("reason").isNull(), F.col("__doc.num_rows")).alias("num_rows"),
     )
 
 
@@ -101,7 +109,7 @@ def records(fetches: DataFrame, fields: Sequence[str] = FEED_FIELDS) -> DataFram
     return exploded.select(
         "fetch_id",
         F.col("position").cast("int"),
-        *[F.expr(f"try_variant_get(__rec, '$.{f}', 'string')").alias(f) for f in fields],
+        *[F.try_element_at("__rec", F.lit(f)).alias(f) for f in fields],
     )
 
 

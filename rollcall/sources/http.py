@@ -30,14 +30,16 @@ def _fetch_batches(url_column: str, timeout: float, concurrency: int):
             except (urllib.error.URLError, OSError, ValueError) as exc:
                 raise FetchError(f"cannot fetch {url}: {exc}") from exc
 
-        # Requests wait on the network, so each task keeps several in flight;
-        # results come back in the order of the batch's rows.
+        # Requests wait on the network, so each task keeps several in flight, and
+        # passes these on before it asks for more: it never holds more bodies.
         with ThreadPoolExecutor(max_workers=concurrency) as pool:
             for batch in batches:
-                bodies = list(pool.map(get, batch.column(url_column).to_pylist()))
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(bodies, pa.string())], names=[*batch.schema.names, "body"]
-                )
+                for at in range(0, batch.num_rows, concurrency):
+                    part = batch.slice(at, concurrency)
+                    bodies = list(pool.map(get, part.column(url_column).to_pylist()))
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(bodies, pa.string())], names=[*part.schema.names, "body"]
+                    )
 
     return fetch
 

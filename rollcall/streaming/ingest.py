@@ -4,15 +4,14 @@ Two checkpointed queries read the same stream of fetches:
 
 - the quarantine: every bad fetch with its reason, written by Spark's
   exactly-once Parquet file sink;
-- the roster: a streaming aggregation keeps, per URL, its newest good fetch
-  (latest time, then larger fetch id) in Spark's state store.  Each
-  micro-batch outputs the URLs it touched with their newest fetch, and those
-  fetches' records are written as a new version of each URL.
-
-Readers see each URL's newest version through ``current_roster``; a late
-fetch stamped earlier than a URL's current one leaves its newest fetch, and
-so the roster, unchanged.  A micro-batch costs its own size: no earlier
-state is read back from files.
+- the roster: each micro-batch appends the records of its good fetches as new
+  versions of their URLs.  A page without records leaves one row without a
+  record, so that it replaces an older page too.
+
+Readers see each URL's newest version (latest time, then larger fetch id)
+through ``current_roster``; a late fetch stamped earlier than a URL's current one
+changes nothing.  A micro-batch costs its own size: no state is kept, and no
+earlier version is read back.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from rollcall.sources.snapshot import path_exists
 from rollcall.streaming.common import epoch_path, start
 
 VERSION_SCHEMA = (
-    "url string, fetched_at timestamp, fetch_id bigint, "
+    "url string, fetched_at timestamp, fetch_id bigint, position int, "
     + ", ".join(f"{LEFT_PREFIX}{f} string" for f in FEED_FIELDS)
     + ", epoch bigint"
 )
@@ -43,13 +42,13 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def current_roster(spark: SparkSession, roster_path: str) -> DataFrame:
     """The roster as upserted so far: the records of each URL's newest good fetch.
 
-    A URL touched again without a newer fetch gets the same version once
-    more; the latest copy is read.
+    A fetch that was delivered in two micro-batches is read once.
     """
     versions = _read(spark, f"{roster_path}/versions", VERSION_SCHEMA)
     newest = versions.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "epoch")).alias("__m"))
     chosen = newest.select(F.col("__m.fetch_id").alias("fetch_id"), F.col("__m.epoch").alias("epoch"))
-    return versions.join(chosen, ["fetch_id", "epoch"], "left_semi").select(*(LEFT_PREFIX + f for f in FEED_FIELDS))
+    current = versions.join(chosen, ["fetch_id", "epoch"], "left_semi").where("position is not null")
+    return current.select(*(LEFT_PREFIX + f for f in FEED_FIELDS))
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -76,19 +75,13 @@ def ingest_stream(
         writer = writer.trigger(**trigger)
     quarantine = writer.start()
 
-    good = parsed.where(F.col("reason").isNull()).select("url", "fetched_at", "fetch_id", "body")
-    newest = good.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "body")).alias("v"))
-
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        chosen = batch.select(
-            F.col("v.fetch_id").alias("fetch_id"), "url", F.lit(200).alias("status"), F.col("v.fetched_at").alias("fetched_at"),
-            F.col("v.body").alias("body"),
-        )
-        fetches = fp.good_of(fp.parse_fetches(chosen))
-        recs = fp.records(fetches).join(fetches.select("fetch_id", "url", "fetched_at"), "fetch_id")
-        recs.select(
-            "url", "fetched_at", "fetch_id", *[F.col(f).alias(LEFT_PREFIX + f) for f in FEED_FIELDS]
-        ).write.mode("overwrite").parquet(epoch_path(f"{roster_path}/versions", epoch_id))
-
-    roster = start(newest, handle, f"{checkpoint.rstrip('/')}/roster", output_mode="update", trigger=trigger)
+        record = F.posexplode_outer("rows").alias("position", "record")
+        rows = batch.select("url", "fetched_at", "fetch_id", record)
+        fields = [F.try_element_at("record", F.lit(f)).alias(LEFT_PREFIX + f) for f in FEED_FIELDS]
+        path = epoch_path(f"{roster_path}/versions", epoch_id)
+        rows.select("url", "fetched_at", "fetch_id", F.col("position").cast("int"), *fields).write.mode("overwrite").parquet(path)
+
+    good = fp.good_of(parsed).select("url", "fetched_at", "fetch_id", "rows")
+    roster = start(good, handle, f"{checkpoint.rstrip('/')}/roster", output_mode="append", trigger=trigger)
     return [quarantine, roster]

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.sources import feed_pages as fp
 
@@ -91,3 +92,37 @@ def test_ingest_reads_each_url_once(pages):
 def test_envelope_row_count_check(pages):
     got = {r.fetch_id: (r.num_rows, r.row_count) for r in fp.envelope_row_count_check(pages).collect()}
     assert got == {13: (5, 1), 14: (None, 1), 20: (None, 1)}
+
+
+def page(spark, bodies):
+    rows = [(i, f"u{i}", T0, 200, body) for i, body in enumerate(bodies)]
+    return spark.createDataFrame(rows, "fetch_id bigint, url string, fetched_at timestamp, status int, body string")
+
+
+def test_text_after_the_value_is_malformed(spark):
+    # Made-up bodies; in the first, the body's own bracket could close an added one.
+    bodies = ['{"rows":[{"id":1}]}] garbage', '{"rows":[{"id":1}]}]', '{"rows":[]},{"rows":[]}', '{"rows":[]} // note', '{"rows":[{"id":1}]} \t\r\n']
+    reasons = {r.fetch_id: r.reason for r in fp.quarantine(page(spark, bodies)).collect()}
+    assert reasons == dict.fromkeys(range(4), "malformed")
+
+
+def test_repeated_members_and_exact_numbers(spark):
+    # Made-up records with all forms of numbers, beside text that looks like them.
+    digits = "123456789012345678901234567890123456789012345678"
+    values = ["1.50", "1e3", "-0.0", "1.0", "2E-7", digits, "12", "true"]
+    records = ", ".join(f'{{"id": {v}, "id": {v}, "job": "a \\" : 1.50, \\\\", "name": "n:1.50"}}' for v in values)
+    got = fp.unwrap_envelopes(page(spark, [f'{{"num_rows":8,"num_rows":8,"rows":[{records}]}}'])).orderBy("position").collect()
+    assert [r.id for r in got] == values
+    assert {(r.job, r.name) for r in got} == {('a " : 1.50, \\', "n:1.50")}
+
+
+def test_a_very_large_page_is_good(spark):
+    # 150 MB in one made-up page.
+    record = '{"id":1,"name":"' + "x" * 1000 + '"}'
+    records = F.array_repeat(F.lit(record), F.col("id").cast("int") + 150_000)
+    body = F.concat(F.lit('{"rows":['), F.array_join(records, ","), F.lit("]}"))
+    pages = spark.range(1).select(
+        F.col("id").alias("fetch_id"), F.lit("u").alias("url"), F.lit(T0).alias("fetched_at"), F.lit(200).alias("status"), body.alias("body")
+    )
+    assert fp.quarantine(pages).count() == 0
+    assert fp.ingest(pages).count() == 150_000

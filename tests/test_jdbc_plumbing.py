@@ -1,5 +1,7 @@
 """JDBC reading and loading pass the right options to Spark, checked with stand-in objects (no database)."""
 
+from pyspark.sql.types import StructType
+
 from rollcall.sinks.jdbc import load_profile_table
 from rollcall.sources.jdbc import read_jdbc
 
@@ -56,11 +58,11 @@ class FakeFrame:
 
 def test_profile_load_creates_the_table_then_appends_in_parallel():
     log = []
-    load_profile_table(FakeFrame(log), "jdbc:x://db", "profile", {"user": "u"}, json_type="JSON", num_partitions=12)
+    load_profile_table(FakeFrame(log), "jdbc:x://db", "profile", {"user": "u"}, num_partitions=12)
     modes = [c for c in log if isinstance(c, tuple) and c[0] == "mode"]
     assert [m[1][0] for m in modes] == ["append", "append"]
     created = [c for c in log if c[0] == "option" and c[1][0] == "createTableColumnTypes"]
-    assert created and created[0][1][1] == "emd5 VARCHAR(50), left_json JSON, right_json JSON"
+    assert created and [f.name for f in StructType.fromDDL(created[0][1][1])] == ["emd5"]
     tables = [c[1][1] for c in log if c[0] == "jdbc"]
     assert tables == ["profile", "profile"]
     assert ("repartition", 12) in log and ("limit", 0) in log

@@ -52,14 +52,13 @@ def spark_plan(df):
 
 @pytest.mark.parametrize(
     "name",
-    [n for n in COUNT_JOBS if n != "attribute_mismatch_summary"]
-    + ["profile_json", "profile_json_records", "collect_per_key", "string_agg_per_key"],
+    [n for n in COUNT_JOBS if n != "attribute_mismatch_summary"],
 )
-def test_counts_and_profiles_need_no_join(spark, sf001, name):
+def test_counts_need_no_join(spark, sf001, name):
     assert joins(spark_plan(getattr(roster_jobs, name)(spark, sf001))) == []
 
 
-@pytest.mark.parametrize("name", ["attribute_mismatch_summary", "preview_profile"])
+@pytest.mark.parametrize("name", ["attribute_mismatch_summary", "preview_profile", "profile_json", "profile_json_records", "collect_per_key", "string_agg_per_key"])
 def test_joins_only_see_aggregated_rows(spark, sf001, name):
     found = joins(spark_plan(getattr(roster_jobs, name)(spark, sf001)))
     assert found

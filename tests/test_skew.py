@@ -86,3 +86,14 @@ def test_records_profile_of_the_hot_key(spark, skewed):
     assert row.left_rows == N // 3 and row.right_rows == 3
     assert len(row.left_entries) == N // 3
     assert row.left_entries == sorted(row.left_entries)
+
+
+def test_profiles_never_gather_a_hot_key_of_one_side(spark, skewed, tight_skew):
+    left, right = skewed
+    i = F.monotonically_increasing_id()
+    left = left.withColumn("job", F.concat(F.lit("job"), i.cast("string")))  # all entries differ
+    right = right.where(F.col("emd5") != "hot")
+    p = profiles.profile(left, right)
+    assert len(p.collect()) == left.select("emd5").distinct().join(right.select("emd5").distinct(), "emd5").count()
+    text = p._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in text and "Window" not in text

@@ -1,13 +1,16 @@
 """Readers, snapshots, tables and the executor-side URL fetch."""
 
+import io
 import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rollcall.schema import FEED_FIELDS
+from rollcall.sources import http
 from rollcall.sources.files import read_json_records, read_parquet
 from rollcall.sources.http import fetch_urls
 from rollcall.sources.snapshot import is_complete, persisted, save_table, snapshot
@@ -97,6 +100,28 @@ def test_fetch_urls_fails_on_unreachable_url(spark):
         fetch_urls(urls).collect()
 
 
+def test_fetch_urls_fails_on_an_error_status_and_holds_few_bodies(monkeypatch):
+    class Answer(io.BytesIO):
+        status = 200
+
+    asked = []
+
+    def open_url(url, timeout):
+        asked.append(url)
+        answer = Answer(b"body of " + url.encode())
+        answer.status = 503 if url == "busy" else 200
+        return answer
+
+    monkeypatch.setattr("urllib.request.urlopen", open_url)
+    fetch = http._fetch_batches("url", 1.0, 4)
+    found = fetch(iter([pa.RecordBatch.from_pydict({"url": [f"u{k}" for k in range(10)]})]))
+    assert next(found).column("body").to_pylist() == [f"body of u{k}" for k in range(4)]
+    assert len(asked) == 4
+    assert sum(part.num_rows for part in found) == 6
+    with pytest.raises(RuntimeError, match="503"):
+        list(fetch(iter([pa.RecordBatch.from_pydict({"url": ["u", "busy"]})])))
+
+
 def test_csv_export_in_several_ordered_files(spark):
     from rollcall.sinks.files import read_csv, write_single_csv
 

@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch results, also after a stop and restart."""
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -48,6 +49,18 @@ def test_ingest_stream_restart(spark, tables):
     assert rows_of_spark(read_quarantine(spark, f"{base}/quarantine")) == rows_of_spark(fp.quarantine(pages))
 
 
+def test_a_newer_page_without_records_replaces_an_older_one(spark):
+    # Made-up fetches, one for each micro-batch.
+    schema = "fetch_id bigint, url string, fetched_at timestamp, status int, body string"
+    t = dt.datetime(2026, 3, 2)
+    fetches = [(1, "a", t, 200, '{"rows":[{"id":1}]}'), (2, "b", t, 200, '{"rows":[{"id":2}]}'), (3, "a", t + dt.timedelta(hours=1), 200, '{"rows":[]}')]
+    fetches.append((4, "a", t - dt.timedelta(hours=1), 200, '{"rows":[{"id":4}]}'))
+    base = tempfile.mkdtemp(prefix="rollcall-test-")
+    src = split_files(spark.createDataFrame(fetches, schema), "fetch_id")
+    run_in_two_parts(spark, src, schema, lambda s, trig: ingest_stream(s, f"{base}/roster", f"{base}/quarantine", f"{base}/ck", trig))
+    assert [r.left_id for r in current_roster(spark, f"{base}/roster").collect()] == ["2"]
+
+
 def test_metrics_stream_restart(spark, tables):
     feed, reg = feed_people(spark, tables), registry_people(spark, tables)
     base = tempfile.mkdtemp(prefix="rollcall-test-")
