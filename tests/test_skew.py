@@ -90,8 +90,9 @@ def test_records_profile_of_the_hot_key(spark, skewed):
 
 def test_profiles_never_gather_a_hot_key_of_one_side(spark, skewed, tight_skew):
     left, right = skewed
-    i = F.monotonically_increasing_id()
-    left = left.withColumn("job", F.concat(F.lit("job"), i.cast("string")))  # all entries differ
+    # All entries of the hot key differ, and are longer than the others.
+    digest = F.md5(F.monotonically_increasing_id().cast("string"))
+    left = left.withColumn("job", F.when(F.col("emd5") == "hot", F.concat(digest, F.reverse(digest), F.sha1(digest))).otherwise(F.col("job")))
     right = right.where(F.col("emd5") != "hot")
     p = profiles.profile(left, right)
     assert len(p.collect()) == left.select("emd5").distinct().join(right.select("emd5").distinct(), "emd5").count()
