@@ -22,6 +22,8 @@ CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
 
 # Forms that services give to their keys.
 KEY_FORMS = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9\-]{10,}|sk_(live|test)_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_\-]{35}|glpat-[A-Za-z0-9_\-]{20})$"
+# What a candidate holds besides: a digit, or the start of a known form.
+TELLING = r"[0-9]|AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk_(live|test)_|AIza|glpat-"
 SECRET_NAME = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_\-]?key|access[_\-]?key|private[_\-]?key|auth|credential)"
 HARMLESS_NAME = r"(?i)\b(sha\d*|md5|commit|checksum|digest|etag|integrity|uuid|guid|revision|card|phone|isbn|order|invoice|build)\b"
 UUID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
@@ -61,13 +63,13 @@ def candidates(text: Column, path: Column) -> Column:
     """
 
     def find(words: Column) -> Column:
-        places = F.filter(F.transform(words, lambda w, i: F.when((F.length(w) >= 16) & F.rlike(w, F.lit("[0-9]")) & F.rlike(w, F.lit(CANDIDATE)), i)), lambda i: i.isNotNull())
+        places = F.filter(F.transform(words, lambda w, i: F.when((F.length(w) >= 16) & F.rlike(w, F.lit(TELLING)) & F.rlike(w, F.lit(CANDIDATE)), i)), lambda i: i.isNotNull())
 
         def at(i: Column) -> Column:
             word = F.get(words, i)
             beside = F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1), F.regexp_replace(word, CANDIDATE, ""), F.get(words, i + 1))
             # A name joined to its value, as in password=..., is not part of the value.
-            return F.transform(F.filter(F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)), lambda v: F.rlike(v, F.lit("[0-9]"))), lambda v: F.struct(v.alias("value"), beside.alias("near"), F.coalesce(path, F.lit("")).alias("path")))
+            return F.transform(F.filter(F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)), lambda v: F.rlike(v, F.lit(TELLING))), lambda v: F.struct(v.alias("value"), beside.alias("near"), F.coalesce(path, F.lit("")).alias("path")))
 
         return F.flatten(F.transform(places, at))
 
