@@ -35,8 +35,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats and orders the documents as the sources' changing weights ask."""
-    sized = jobs.with_size(docs).select("doc_id", "source", "size")
-    placed = curriculum.assign_positions(sized, jobs.rising_and_falling_schedule(docs))
+    sized = jobs.sizes(docs)
+    placed = curriculum.assign_positions(sized, jobs.rising_and_falling_schedule(sized))
     taken = placed.where("taken > 0").select(F.col("id").alias("doc_id"), F.explode("positions").alias("position"))
     return docs.join(taken, "doc_id").repartitionByRange("position").sortWithinPartitions("position", "doc_id").select(docs.columns)
 

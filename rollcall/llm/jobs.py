@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.llm import curriculum, id_files, language_id, language_model, line_cleaning, merkle, near_duplicates, packing, secret_scan, token_counts
+from rollcall.llm.components import saved
 from rollcall.session import fresh_path
 
 
@@ -67,13 +68,15 @@ def rising_and_falling_schedule(docs: DataFrame, source_column: str = "source")
     return sources.withColumn("knots", chosen).select("source", F.explode("knots").alias("knot")).select("source", "knot.*")
 
 
-def with_size(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(line_cleaning.WORD + "+")), F.lit(0)).cast("long"))
+def sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source`` and number of words of each document, written once, as the mix reads them several times."""
+    size = F.coalesce(F.regexp_count("text", F.lit(line_cleaning.WORD + "+")), F.lit(0)).cast("long")
+    return saved(docs.select("doc_id", "source", size.alias("size")), "sizes")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often and when each document is trained on, for sources with changing weights."""
-    docs = with_size(_documents(spark, tables_dir)).select("doc_id", "source", "size")
+    docs = sizes(_documents(spark, tables_dir))
     placed = curriculum.assign_positions(docs, rising_and_falling_schedule(docs))
     first = F.get("positions", F.lit(0))
     ordered = placed.withColumn("position", first).repartitionByRange("position").sortWithinPartitions("position", "id")

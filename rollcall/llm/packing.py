@@ -75,7 +75,7 @@ def pack_documents(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
-    tokens_at_once: int = 8_000_000,
+    tokens_at_once: int = 6_000_000,
 ) -> DataFrame:
     """Packs every document's tokens into sequences of at most ``capacity`` tokens.
 

@@ -10,10 +10,10 @@ _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class _Hashes(dict):
-    """Remembers up to a million words' hashes."""
+    """Remembers up to 600,000 words' hashes."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 600_000:
             self.clear()
         found = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
         return found
