@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 # Settings that matter for reconciliation at scale: adaptive execution
 # re-plans joins at runtime, coalesces small shuffle partitions and splits
 # skewed join partitions (a hot person key can hold a large share of rows).
-# Streaming state (keys seen, each URL's newest fetch) lives in RocksDB on
+# Streaming state (keys already seen) lives in RocksDB on
 # the executors' disks instead of the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
