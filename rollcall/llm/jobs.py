@@ -78,7 +78,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often and when each document is trained on, for sources with changing weights."""
     docs = sizes(_documents(spark, tables_dir))
     placed = curriculum.assign_positions(docs, rising_and_falling_schedule(docs))
-    first = F.get("positions", F.lit(0))
+    # Documents that are not taken come last, in a random order that spreads them.
+    first = F.coalesce(F.get("positions", F.lit(0)), 1.5 + F.xxhash64("id") / F.lit(2.0**64))
     ordered = placed.withColumn("position", first).repartitionByRange("position").sortWithinPartitions("position", "id")
     return ordered.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "positions")
 

@@ -13,6 +13,8 @@ from functools import lru_cache
 # be encoded apart from each other, and a word that was met before need not be
 # encoded again.
 _WORD_START = re.compile(r" (?=\w)")
+# The code point after the Latin letters with accents.
+_LATIN_END = 0x250
 
 
 class WordEncoder:
@@ -33,12 +35,15 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        # What the vocabulary's model is given for a word after a space, before
-        # the word itself.  A word of plain lower-case letters needs no other
-        # preparation and goes straight to the model.
+        # A word of lower-case Latin letters is one piece for the vocabulary's
+        # model, which is given a prefix for the space before it and then each
+        # letter in the vocabulary's own writing.  Such words need no other
+        # preparation and go straight to the model.
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        ((probe, _),) = splitter.pre_tokenize_str(normalizer.normalize_str(" a") if normalizer else " a")
-        self._prefix = probe[:-1]
+        prepared = lambda text: splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
+        self._prefix = prepared(" a")[:-1]
+        letters = filter(str.islower, filter(str.isalpha, map(chr, range(_LATIN_END))))
+        self._letters = {ord(c): prepared(" " + c)[len(self._prefix) :] for c in letters}
         self._keep = keep
         self._most_words = most_words
         self._known: dict = {}
@@ -86,12 +91,12 @@ class WordEncoder:
 
     def _encode(self, words: set) -> None:
         """Encodes words and remembers their values."""
-        known, keep, tokenize, prefix = self._known, self._keep, self._tokenizer.model.tokenize, self._prefix
+        known, keep, tokenize, prefix, letters = self._known, self._keep, self._tokenizer.model.tokenize, self._prefix, self._letters
         others: list = []
         chars = 0
         for word in words:
-            if isinstance(word, str) and word.isascii() and word.isalpha() and word.islower():
-                known[word] = keep([token.id for token in tokenize(prefix + word)])
+            if isinstance(word, str) and word.isalpha() and word.islower() and (word.isascii() or letters.keys() >= set(map(ord, word))):
+                known[word] = keep([token.id for token in tokenize(prefix + (word if word.isascii() else word.translate(letters)))])
                 continue
             others.append(word)
             chars += len(word)
