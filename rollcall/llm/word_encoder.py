@@ -13,8 +13,13 @@ from functools import lru_cache
 # be encoded apart from each other, and a word that was met before need not be
 # encoded again.
 _WORD_START = re.compile(r" (?=\w)")
-# The code point after the Latin letters with accents.
-_LATIN_END = 0x250
+# Latin letters, with and without accents.  The capital dotted I (0130) is left
+# out: in lower case it is two characters, between which a vocabulary may cut.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-\u012f\u0131-\u024f"
+# Within a word, runs of letters, runs of marks with the space before them, and a
+# line end before anything but white space are tokens of their own.  Apostrophes
+# (as in "it's") and "<" (which begins special strings) have rules of their own.
+_PARTS = re.compile(rf"[{_LETTERS}]+| ?[!\"#$%&()*+,\-./:;=>?@\[\\\]^_`{{|}}~]+|\n(?!\s)")
 
 
 class WordEncoder:
@@ -35,15 +40,16 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        # A word of lower-case Latin letters is one piece for the vocabulary's
-        # model, which is given a prefix for the space before it and then each
-        # letter in the vocabulary's own writing.  Such words need no other
-        # preparation and go straight to the model.
+        # A word of Latin letters is one piece for the vocabulary's model, which is
+        # given a prefix for the space before it and then each letter in the
+        # vocabulary's own writing.  Such words need no other preparation and go
+        # straight to the model.
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         prepared = lambda text: splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[0][0]
-        self._prefix = prepared(" a")[:-1]
-        letters = filter(str.islower, filter(str.isalpha, map(chr, range(_LATIN_END))))
+        self._prefix, self._no_prefix = prepared(" a")[:-1], prepared("a")[:-1]
+        letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(0x250))))
         self._letters = {ord(c): prepared(" " + c)[len(self._prefix) :] for c in letters}
+        self._plain = re.compile(f"[{_LETTERS}]+").fullmatch
         self._keep = keep
         self._most_words = most_words
         self._known: dict = {}
@@ -75,12 +81,15 @@ class WordEncoder:
         new = {words[i] for i in missing}
         known.update((word, older[word]) for word in new if word in older)
         new -= known.keys()
-        # A full stop or comma after a letter begins a token too, so such a word
-        # is put together from the bare word and the marks.
-        split = {word: (stem, (word[len(stem) :],)) for word in new if isinstance(word, str) and word[-1:] in (".", ",") and (stem := word.rstrip(".,"))[-1:].isalnum()}
-        whole = {part for parts in split.values() for part in parts if part not in known} | (new - split.keys())
+        # A word with marks is put together from its parts, most of which are known.
+        parts = {word: found for word in new if (found := _parts_of(word))}
+        whole = {part for found in parts.values() for part in found if part not in known} | (new - parts.keys())
         self._encode(whole)
-        known.update((word, known[stem] + known[marks]) for word, (stem, marks) in split.items())
+        for word, found in parts.items():
+            value = known[found[0]]
+            for part in found[1:]:
+                value = value + known[part]
+            known[word] = value
         for i in missing:
             values[i] = known[words[i]]
         for word in whole | new:
@@ -91,15 +100,16 @@ class WordEncoder:
 
     def _encode(self, words: set) -> None:
         """Encodes words and remembers their values."""
-        known, keep, tokenize, prefix, letters = self._known, self._keep, self._tokenizer.model.tokenize, self._prefix, self._letters
+        known, keep, tokenize, plain, letters = self._known, self._keep, self._tokenizer.model.tokenize, self._plain, self._letters
         others: list = []
         chars = 0
         for word in words:
-            if isinstance(word, str) and word.isalpha() and word.islower() and (word.isascii() or letters.keys() >= set(map(ord, word))):
-                known[word] = keep([token.id for token in tokenize(prefix + (word if word.isascii() else word.translate(letters)))])
+            text, prefix = (word, self._prefix) if isinstance(word, str) else (word[0], self._no_prefix)
+            if plain(text):
+                known[word] = keep([token.id for token in tokenize(prefix + text.translate(letters))])
                 continue
             others.append(word)
-            chars += len(word)
+            chars += len(text)
             if chars >= self.batch_chars // 4:
                 self._encode_in_full(others)
                 others, chars = [], 0
@@ -111,6 +121,16 @@ class WordEncoder:
             self._known[word] = self._keep(encoding.ids)
 
 
+def _parts_of(word: str | tuple[str]) -> list | None:
+    """The keys of the parts that a word can be put together from, if it has several."""
+    text = word if isinstance(word, str) else word[0]
+    found = _PARTS.findall(text)
+    if len(found) < 2 or sum(map(len, found)) != len(text):
+        return None
+    # Only the first one can follow the space before the word.
+    return [found[0] if isinstance(word, str) else (found[0],), *((part,) for part in found[1:])]
+
+
 def _id_bytes(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 

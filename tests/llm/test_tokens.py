@@ -13,7 +13,7 @@ from rollcall.llm.word_encoder import WordEncoder, encoded, id_encoder
 from rollcall.session import fresh_path
 
 # Made-up texts with everything that could part words differently.
-ODD = ["<|endoftext|> a  b\n c\t d", " x", "  ", "\n", "a\n\n b", "don't <|endoftext|>x I 'm 'll", "é x. y, z.,", "日本語 テスト", "Σ ΑΣ ΑΣ.", "x" * 500 + " y", "", None, "a _b 1 2.5 ½ ²", "\x1c a\x1f b", "word word. word, WORD Word.", " ".join("x" + chr(c) + "y" for c in range(0xAA, 0x260)), "a stra\u00dfe \u00e9t\u00e9 na\u00efve \u0149a"]
+ODD = ["<|endoftext|> a  b\n c\t d", " x", "  ", "\n", "a\n\n b", "don't <|endoftext|>x I 'm 'll", "é x. y, z.,", "日本語 テスト", "Σ ΑΣ ΑΣ.", "x" * 500 + " y", "", None, "a _b 1 2.5 ½ ²", "\x1c a\x1f b", "word word. word, WORD Word.", " ".join("x" + chr(c) + "y" for c in range(0xAA, 0x260)), "\u0130stanbul\u0130. \u0130!?", "Thing.\nIn $$$ one$$$ |\n\ntwo,.\n THE!!\nend_of it's.\n\n", "x<|endoftext|>.y <|startoftext|>", "a stra\u00dfe \u00e9t\u00e9 na\u00efve \u0149a"]
 VOCABULARIES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 
