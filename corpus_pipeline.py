@@ -21,8 +21,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
+    """Keeps one document of each group that shares at least 80 % of its five-word sequences."""
+    groups = near_duplicates.near_duplicates(docs, percent=80, bands=36, rows=5)
     return docs.join(groups.where("not kept").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
