@@ -42,8 +42,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the documents into training sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, jobs.vocabulary("word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
+    """Packs the documents into training sequences of 2,048 tokens, in the order that the source mix gave them."""
+    return packing.pack_documents(docs, jobs.vocabulary("word_bpe_49k.json"), spread=False).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

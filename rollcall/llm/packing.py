@@ -76,6 +76,7 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     tokens_at_once: int = 6_000_000,
+    spread: bool = True,
 ) -> DataFrame:
     """Packs every document's tokens into sequences of at most ``capacity`` tokens.
 
@@ -85,14 +86,21 @@ def pack_documents(
     before it), ``length``, ``ids`` (32-bit little-endian), ``sequence_id`` and
     ``offset`` (its place in the sequence; the pieces of a sequence leave no gap).
 
-    Each task packs what it reads, ``tokens_at_once`` at a time, so nothing is
-    shuffled and memory is bounded; thousands of sequences are packed together,
-    of which at most a few stay partly empty.
+    Documents are first dealt over the tasks and lined up by a hash.  Each task
+    packs ``tokens_at_once`` at a time, which bounds its memory; every such
+    stretch has the whole corpus's mix of lengths, wherever long and short
+    documents are stored, so thousands of sequences are packed together, of
+    which at most a few stay partly empty.  Without ``spread``, documents are
+    packed with those stored near them, which keeps a training order.
 
     A null text is an empty one: a piece that holds only the end id.  Repeated
     rows and null ids are packed like any others; an empty table gives no rows.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    if spread:
+        # With the text and the partition in the hash, null or repeated ids don't all go to one task.
+        turn = F.xxhash64("id", "text", F.spark_partition_id())
+        rows = rows.withColumn("turn", turn).repartition("turn").sortWithinPartitions("turn").drop("turn")
     width = 4 * capacity
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

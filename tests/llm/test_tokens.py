@@ -72,6 +72,15 @@ def test_packing_gives_back_every_document(docs, capacity):
         assert end <= capacity
 
 
+def test_long_documents_meet_short_ones_stored_elsewhere(spark):
+    # 11 and 9 tokens with the end, stored apart; two together fill a sequence.
+    texts = ["the " * 10] * 600 + ["the " * 8] * 600
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 2), "doc_id long, text string")
+    rows = packing.pack_documents(frame, path(VOCABULARIES[1]), capacity=20, tokens_at_once=3000)
+    assert {r["length"] for r in rows.select("length").distinct().collect()} == {9, 11}
+    assert 600 <= rows.select("sequence_id").distinct().count() < 660
+
+
 def test_best_fit_uses_the_tightest_bin():
     for seed in range(200):
         rng = random.Random(seed)
