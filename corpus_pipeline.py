@@ -20,10 +20,19 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return kept.withColumn("lang", F.coalesce("lang", "predicted language")).select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row number`` of their own, also where ``doc_id`` is null or repeated.
+
+    They are written with it, as numbers given anew could differ.
+    """
+    return saved(docs.withColumn("row number", F.monotonically_increasing_id()), "numbered")
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares at least 80 % of its five-word sequences."""
-    groups = near_duplicates.near_duplicates(docs, percent=80, bands=36, rows=5)
-    return docs.join(groups.where("not kept").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group that shares at least 80 % of its five-word sequences: the first in the table."""
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicates(rows, percent=80, bands=36, rows=5, id_column="row number")
+    return rows.join(groups.where("not kept").select(F.col("id").alias("row number")), "row number", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,10 +44,11 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats and orders the documents as the sources' changing weights ask."""
-    sized = jobs.sizes(docs)
+    rows = numbered(docs)
+    sized = jobs.sizes(rows.withColumn("doc_id", F.col("row number")))
     placed = curriculum.assign_positions(sized, jobs.rising_and_falling_schedule(sized))
-    taken = placed.where("taken > 0").select(F.col("id").alias("doc_id"), F.explode("positions").alias("position"))
-    return docs.join(taken, "doc_id").repartitionByRange("position").sortWithinPartitions("position", "doc_id").select(docs.columns)
+    taken = placed.where("taken > 0").select(F.col("id").alias("row number"), F.explode("positions").alias("position"))
+    return rows.join(taken, "row number").repartitionByRange("position").sortWithinPartitions("position", "doc_id").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

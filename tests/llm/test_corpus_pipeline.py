@@ -1,5 +1,7 @@
 """Single stages of the corpus preparation on made-up documents."""
 
+from collections import Counter
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -18,3 +20,15 @@ def test_near_duplicates_from_80_percent_on_are_removed(spark):
     # Of 100 five-word sequences each, 90 are shared: 90 / 110 = 82 %.  Then 86 / 114 = 75 %.
     docs = documents(spark, [(1, words(0, 104)), (2, words(10, 114)), (3, words(1000, 1104)), (4, words(1014, 1118))])
     assert sorted(r["doc_id"] for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()) == [1, 3, 4]
+
+
+def test_null_and_repeated_ids_keep_one_row_of_each_text(spark):
+    docs = documents(spark, [(7, words(0, 50))] * 3 + [(7, words(100, 150)), (None, words(200, 250)), (None, words(200, 250)), (None, words(300, 350))])
+    kept = Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect())
+    assert kept == {(7, words(0, 50)): 1, (7, words(100, 150)): 1, (None, words(200, 250)): 1, (None, words(300, 350)): 1}
+
+
+def test_mix_takes_null_and_repeated_ids_as_often_as_others(spark):
+    # With a single source, every row is taken once.
+    rows = [(7, words(0, 50))] * 4 + [(None, words(100, 150)), (None, words(200, 250)), (8, words(300, 350))]
+    assert Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.mixed_sources(spark, documents(spark, rows), "").collect()) == Counter(rows)
