@@ -14,9 +14,13 @@ from rollcall.llm.components import saved
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Removes documents in no known language, and fills in the language where it is missing."""
+    """Removes documents without a letter, and fills in the language where it is missing.
+
+    Without any labelled document to learn from, languages stay null.
+    """
     predicted = language_id.predict_languages(docs, language_id.learn_languages(docs), carry=tuple(docs.columns))
-    kept = predicted.where("lang_pred <> 'und'").select("row.*", F.col("lang_pred").alias("predicted language"))
+    # Only texts without a letter have a score of 0.
+    kept = predicted.where("score > 0").select("row.*", F.expr("nullif(lang_pred, 'und')").alias("predicted language"))
     return kept.withColumn("lang", F.coalesce("lang", "predicted language")).select(docs.columns)
 
 

@@ -32,3 +32,8 @@ def test_mix_takes_null_and_repeated_ids_as_often_as_others(spark):
     # With a single source, every row is taken once.
     rows = [(7, words(0, 50))] * 4 + [(None, words(100, 150)), (None, words(200, 250)), (8, words(300, 350))]
     assert Counter((r["doc_id"], r["text"]) for r in corpus_pipeline.mixed_sources(spark, documents(spark, rows), "").collect()) == Counter(rows)
+
+
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = documents(spark, [(1, words(0, 50)), (2, "12 !?"), (3, None), (4, "Ein Satz.")])
+    assert sorted((r["doc_id"], r["lang"]) for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == [(1, None), (4, None)]
