@@ -25,6 +25,16 @@ KEY_FORMS = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-
 # What a candidate holds besides: a digit, or the start of a known form.
 TELLING = r"[0-9]|AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk_(live|test)_|AIza|glpat-"
 SECRET_NAME = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_\-]?key|access[_\-]?key|private[_\-]?key|auth|credential)"
+# Such a name with the sign that assigns a value, and then the value: in quotes, or up to a space or the next assignment.
+ASSIGNS = SECRET_NAME + r"[\\\"']*\s*[=:]+>?\s*"
+ASSIGNED = r"(?=(" + ASSIGNS + r"""("[^"\n]+(?=")|'[^'\n]+(?=')|[\\"']*[^\s"'][^\s"'&;,]*+(?:[&;,](?![\w.\-]+[=:])[^\s"'&;,]*+)*+)))"""
+# What stands there instead of a secret: variables, types, masks, and words that explain.
+PLACEHOLDER = (
+    r"(?i)^([<$%{\[(*].*|.*[(\[{].*|x+|\W+|none|null|nil|undefined|true|false|str(ing)?|text|int|bytes|bool(ean)?|optional|required|missing|invalid|hidden|"
+    r"(self|this|os|process|config|settings|args|env)\..*|(\w+_)?(pass(word|wd|phrase)?|pwd|secret|token|key|auth|credentials?)|"
+    r"\w{1,3}|please|enter|must|should|this|that|what|when|with|your|they|there|from|here|basic|bearer)$"
+)
+PLAIN_WORD = r"^(\p{Lu}?\p{Ll}+|\p{Lu}+|[0-9]+)$"
 HARMLESS_NAME = r"(?i)\b(sha\d*|md5|commit|checksum|digest|etag|integrity|uuid|guid|revision|card|phone|isbn|order|invoice|build)\b"
 UUID = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
 # Words that names, paths and placeholders are made of.
@@ -34,6 +44,16 @@ DICTIONARY = (
 )
 COMMON_PAIRS = r"(?i)(th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|ve|co|me|de|hi|ri|ro|ic|ne|ea|ra|ce)"
 
+# Invented values after a secret's name.  Corpora have few short ones whose nature is certain.
+SECRETS = (
+    "hunter2secret", "Tr0ub4dor&3", "CorrectHorseBatteryStaple", "correct horse battery staple", "letmein", "qwerty", "sunshine", "swordfish", "Dragonfly",
+    "12345678", "471147", "s3cr3t!", "P@ssw0rd", "Summer2031!", "xK9#mQ2v", "monkey-23", "a8f3k2", "Blue/Sky/42", "iloveyou", "trustnobody", "TIGERLILY",
+)
+NO_SECRETS = (
+    "required", "optional", "None", "null", "true", "string", "str", "password", "user_password", "token", "<password>", "${DB_PASSWORD}", "$PASSWORD", "{{ secret }}",
+    "********", "xxxxxxxx", "%s", "self.password", "getpass()", "os.environ[KEY]", "the", "is", "der", "les", "please", "enter", "must", "your", "args.token",
+)
+
 
 def _features(found: Column) -> dict[str, Column]:
     value, near, path = found["value"], found["near"], found["path"]
@@ -52,15 +72,20 @@ def _features(found: Column) -> dict[str, Column]:
         "secret_name": holds(near, SECRET_NAME),
         "harmless_name": holds(near, HARMLESS_NAME),
         "assigned": holds(near, r"[=:]"),
+        "placeholder": holds(value, PLACEHOLDER),
     }
 
 
 def candidates(text: Column, path: Column) -> Column:
     """The strings of a text that could be credentials, each with the words beside it.
 
-    An array of ``value``, ``near`` (two words before, the rest of its own word
-    and one after) and ``path``.
+    These are long strings with a digit or a known start, and whatever is
+    assigned to a name like `password`.  An array of ``value``, ``near`` (two
+    words before, the rest of its own word and one after, or the name that it is
+    assigned to), ``path`` and ``before``.  The last is the text before a value
+    that is too common to be told from other words without it, else empty.
     """
+    path = F.coalesce(path, F.lit(""))
 
     def find(words: Column) -> Column:
         places = F.filter(F.transform(words, lambda w, i: F.when((F.length(w) >= 16) & F.rlike(w, F.lit(TELLING)) & F.rlike(w, F.lit(CANDIDATE)), i)), lambda i: i.isNotNull())
@@ -69,22 +94,35 @@ def candidates(text: Column, path: Column) -> Column:
             word = F.get(words, i)
             beside = F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1), F.regexp_replace(word, CANDIDATE, ""), F.get(words, i + 1))
             # A name joined to its value, as in password=..., is not part of the value.
-            return F.transform(F.filter(F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)), lambda v: F.rlike(v, F.lit(TELLING))), lambda v: F.struct(v.alias("value"), beside.alias("near"), F.coalesce(path, F.lit("")).alias("path")))
+            return F.transform(F.filter(F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)), lambda v: F.rlike(v, F.lit(TELLING))), lambda v: F.struct(v.alias("value"), beside.alias("near"), path.alias("path"), F.lit("").alias("before")))
 
         return F.flatten(F.transform(places, at))
 
-    return F.transform(F.array(F.split(F.coalesce(text, F.lit("")), r"\s+")), find)[0]
+    def assigned(match: Column) -> Column:
+        rest = F.regexp_replace(match, "^" + ASSIGNS, "")
+        quoted = F.rlike(rest, F.lit("^[\"']"))
+        value = F.when(quoted, F.regexp_replace(rest, "^[\"']+", "")).otherwise(F.regexp_replace(rest, r"^[\\\"']+|[.,;:)\]}>\\]+$", ""))
+        near = F.regexp_extract(match, "^" + ASSIGNS + r"[\\\"']*", 0)
+        common = (F.length(value) < 8) | F.rlike(value, F.lit(PLAIN_WORD))
+        return F.struct(value.alias("value"), near.alias("near"), path.alias("path"), F.when(common, near).otherwise("").alias("before"))
+
+    text = F.coalesce(text, F.lit(""))
+    named = F.filter(F.transform(F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(1)), assigned), lambda x: x["value"] != "")
+    long = F.transform(F.array(F.split(text, r"\s+")), find)[0]
+    return F.transform(F.array(long), lambda known: F.concat(known, F.filter(named, lambda x: ~F.exists(known, lambda k: k["value"] == x["value"]))))[0]
 
 
 def certain_label(found: Column) -> Column:
     """1 for a candidate that surely is a credential, 0 for one that surely isn't, else null.
 
-    Sure are the known key forms and values assigned to a name like `password`;
-    plain numbers, UUIDs and values called a checksum or the like are not secret.
+    Sure are the known key forms and values assigned to a name like `password`,
+    other than single words and short numbers; long numbers, UUIDs, placeholders
+    and values called a checksum or the like are not secret.
     """
     return (
         F.when(F.rlike(found["value"], F.lit(KEY_FORMS)), 1.0)
-        .when(F.rlike(found["value"], F.lit(r"^[0-9\-]+$")) | F.rlike(found["value"], F.lit(UUID)) | F.rlike(found["near"], F.lit(HARMLESS_NAME)), 0.0)
+        .when(F.rlike(found["value"], F.lit(r"^[0-9\-]{16,}$")) | F.rlike(found["value"], F.lit(UUID)) | F.rlike(found["near"], F.lit(HARMLESS_NAME)) | F.rlike(found["value"], F.lit(PLACEHOLDER)), 0.0)
+        .when(F.rlike(found["value"], F.lit(PLAIN_WORD)), None)
         .when(F.rlike(found["near"], F.lit(SECRET_NAME + r"[\"']?\s*[=:]")), 1.0)
     )
 
@@ -104,18 +142,22 @@ def train_forest(findings: DataFrame, trees: int = 20, depth: int = 5, seed: int
     """Trains on labelled findings (``value``, ``near``, ``path``, ``label``); returns the forest as Spark SQL.
 
     The expression gives the share of trees that call a candidate a secret,
-    from a struct ``f`` of features.  Findings of one kind alone give a constant.
+    from a struct ``f`` of features.  Half of the weight is on invented examples
+    of short values.  Without findings, the forest is the constant 0.
     """
     found = F.struct("value", "near", "path")
     columns = _features(found)
     path = fresh_path(findings.sparkSession, "findings")
     findings.select("label", *[c.alias(name) for name, c in columns.items()]).write.parquet(path)
     rows = findings.sparkSession.read.parquet(path)
-    kinds = [r["label"] for r in rows.select("label").distinct().collect()]
-    if len(kinds) < 2:
-        return str(kinds[0] if kinds else 0.0)
+    n = rows.count()
+    if not n:
+        return "0.0"
+    examples = [(value, near, "", label) for label, values in ((1.0, SECRETS), (0.0, NO_SECRETS)) for value in values for near in ("password=", "pwd: ", 'token = "')]
+    made_up = findings.sparkSession.createDataFrame(examples, "value string, near string, path string, label double").select("label", *[c.alias(name) for name, c in columns.items()])
+    rows = rows.withColumn("weight", F.lit(1.0)).unionByName(made_up.withColumn("weight", F.lit(n / len(examples))))
     rows = VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt").fit(rows.select("label", "features"))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="sqrt", weightCol="weight").fit(rows.select("label", "features", "weight"))
     votes = " + ".join(_as_sql(tree.toDebugString, list(columns)) for tree in forest.trees)
     return f"({votes}) / {trees}"
 
@@ -141,17 +183,18 @@ def scan_secrets(docs: DataFrame, forest: str, text_column: str = "text", path_c
 
     ``findings`` has each candidate's ``value`` and ``score``, the share of trees
     that call it a secret.  In ``redacted``, values with ``at_least`` that score
-    are replaced.  A null text has no findings and stays null; without findings a text stays as it is.
+    are replaced, common words only where they are assigned.  A null text has no findings and stays null; without findings a text stays as it is.
     """
     text = F.col(text_column)
 
     def judge(found: Column) -> Column:
         features = F.struct(*[c.alias(name) for name, c in _features(found).items()])
-        return F.struct(found["value"].alias("value"), features.alias("f"))
+        return F.struct(found["value"].alias("value"), found["before"].alias("before"), features.alias("f"))
 
     found = docs.withColumn("findings", F.transform(candidates(text, F.col(path_column).cast("string")), judge))
-    found = found.withColumn("findings", F.expr(f"transform(findings, x -> struct(x.value as value, cast({re.sub(r'\bf\.', 'x.f.', forest)} as double) as score))"))
+    found = found.withColumn("findings", F.expr(f"transform(findings, x -> struct(x.value as value, x.before as before, cast({re.sub(r'\bf\.', 'x.f.', forest)} as double) as score))"))
     secrets = F.filter("findings", lambda x: x["score"] >= at_least)
     # Longer values first, so that none is cut by one that it contains.
-    longest = F.sort_array(F.transform(secrets, lambda x: F.struct(F.length(x["value"]).alias("n"), x["value"].alias("value"))), asc=False)
-    return found.withColumn("redacted", F.aggregate(longest, text, lambda t, x: F.replace(t, x["value"], F.lit(replacement))))
+    longest = F.sort_array(F.transform(secrets, lambda x: F.struct(F.length(x["value"]).alias("n"), x["value"].alias("value"), x["before"].alias("before"))), asc=False)
+    redacted = F.aggregate(longest, text, lambda t, x: F.replace(t, F.concat(x["before"], x["value"]), F.concat(x["before"], F.lit(replacement))))
+    return found.withColumn("redacted", redacted).withColumn("findings", F.transform("findings", lambda x: F.struct(x["value"].alias("value"), x["score"].alias("score"))))
