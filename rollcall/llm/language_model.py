@@ -125,10 +125,10 @@ def _parts(pair: np.ndarray, context: np.ndarray, word: np.ndarray, n_tokens: fl
     return bucket, pair / np.maximum(context, 1), word / max(n_tokens, 1)
 
 
-def learn_weights(rows: DataFrame, answers: DataFrame, every: int = 20) -> Interpolation:
+def learn_weights(rows: DataFrame, answers: DataFrame, every: int = 1) -> Interpolation:
     """Learns the mixture's weights by expectation-maximisation.
 
-    In each ``every``-th block, a tenth of the training documents is held out:
+    In each ``every``-th block (by default in all), a tenth of the training documents is held out:
     their pairs are the held-out counts, and are judged by the counts of all
     other documents of the corpus.  What the driver gets is a table of how often
     each combination of bucket and (rounded) estimates occurs, whose size

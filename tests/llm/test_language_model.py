@@ -68,6 +68,14 @@ def test_scores_equal_plain_counting(docs, block_bytes):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_documents_of_all_blocks_are_held_out(docs, monkeypatch):
+    seen = []
+    monkeypatch.setattr(lm, "expectation_maximisation", lambda bucket, by_pair, by_word, n, n_words: seen.append(n.sum()))
+    for block_bytes in (2_000, 10_000_000):
+        lm.learn_weights(*lm.count_ngrams(docs[1], F.lit(True), block_bytes=block_bytes))
+    assert seen[0] == seen[1] > 0
+
+
 def test_weights_add_up_and_follow_the_better_estimate():
     # Pairs predict the tokens of bucket 5 well, and those of bucket 2 not at all.
     weights = lm.expectation_maximisation(np.array([5, 5, 2]), np.array([-2, -3, 1]), np.array([-20, -20, -8]), np.array([90, 90, 90]), 1000)
