@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall.llm import curriculum, id_files, language_id, language_model, line_cleaning, merkle, near_duplicates, packing, secret_scan, token_counts
+from rollcall.llm import (
+    centroid_clusters,
+    curriculum,
+    id_files,
+    language_id,
+    language_model,
+    line_cleaning,
+    merkle,
+    near_duplicates,
+    packing,
+    secret_scan,
+    simhash_groups,
+    source_divergence,
+    token_counts,
+)
 from rollcall.llm.components import saved
 from rollcall.session import fresh_path
 
@@ -128,3 +142,20 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     scored = language_model.score_documents(docs, _fold(F.col("doc_id"), 10) != 0)
     return scored.select(F.col("id").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with how tight the clusters are."""
+    clustered = centroid_clusters.cluster_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    written = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return clustered.withColumn("centroid_sha256", written).withColumnRenamed("id", "vec_id").drop("centroid")
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in at most four bits."""
+    return simhash_groups.group_by_fingerprint(_documents(spark, tables_dir)).withColumnRenamed("id", "doc_id")
+
+
+def divergent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each apart."""
+    return source_divergence.source_divergence(_documents(spark, tables_dir))
