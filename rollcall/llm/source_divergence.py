@@ -36,7 +36,8 @@ def collapsed_texts(docs: DataFrame) -> DataFrame:
 def term_counts(texts: DataFrame, held: int = 1_000_000) -> DataFrame:
     """``lang, source, term, count, documents`` for ``collapsed_texts``; each text is split into terms once.
 
-    A task adds up to ``held`` entries in memory before it passes them on.
+    A task adds up to ``held`` entries in memory before it passes them on.  All
+    rows of a language's term come to the same partition.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +71,7 @@ def term_counts(texts: DataFrame, held: int = 1_000_000) -> DataFrame:
         yield from rows()
 
     found = texts.mapInArrow(count, "lang string, source string, term string, count long, documents long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
+    return found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -112,12 +113,19 @@ def source_divergence(
     """
     names = {"lang": lang_column, "source": source_column, "text": text_column}
     docs = docs.select(*(F.coalesce(F.col(column), F.lit("")).alias(name) for name, column in names.items()))
-    counts = saved(term_counts(collapsed_texts(docs)), "term_counts")
-    in_lang = counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("documents"))
-    in_lang = in_lang.where(F.col("documents") >= min_documents).drop("documents")
-    kept = saved(counts.drop("documents").join(in_lang, ["lang", "term"]), "kept_terms")
-
-    langs = in_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
+    in_lang = Window.partitionBy("lang", "term")  # at most one row for each source
+    counts = term_counts(collapsed_texts(docs)).select(
+        "lang",
+        "source",
+        "term",
+        "count",
+        F.sum("count").over(in_lang).alias("lang_count"),
+        F.sum("documents").over(in_lang).alias("documents"),
+        (F.col("source") == F.min("source").over(in_lang)).alias("leads"),
+    )
+    kept = saved(counts.where(F.col("documents") >= min_documents).drop("documents"), "kept_terms")
+
+    langs = kept.where("leads").groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     absent = share(F.lit(0), F.col("total"), F.col("terms"))
