@@ -31,7 +31,7 @@ def _nulls_like(df: DataFrame, names: Sequence[str]) -> list[Column]:
     return [F.lit(None).cast(types[n]).alias(n) for n in names]
 
 
-def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
+def join_keys(df: DataFrame, key: str) -> DataFrame:
     """The other side's distinct non-NULL keys, as the build side of an anti join.
 
     Repeated keys collapse before the shuffle, so a hot key on this side is
@@ -74,7 +74,7 @@ def left_only(
 ) -> DataFrame:
     """Left records whose non-NULL key no right record has; right columns NULL."""
     rcols, lcols = _names(columns, prefix)
-    keys = _distinct_keys(right, rcols[0])
+    keys = join_keys(right, rcols[0])
     kept = left.select(*lcols).where(F.col(lcols[0]).isNotNull())
     kept = kept.join(keys, F.col(lcols[0]) == F.col("__key"), "left_anti")
     return kept.select(*_nulls_like(right, rcols), *lcols)
@@ -85,7 +85,7 @@ def right_only(
 ) -> DataFrame:
     """Right records whose non-NULL key no left record has; left columns NULL."""
     rcols, lcols = _names(columns, prefix)
-    keys = _distinct_keys(left, lcols[0])
+    keys = join_keys(left, lcols[0])
     kept = right.select(*rcols).where(F.col(rcols[0]).isNotNull())
     kept = kept.join(keys, F.col(rcols[0]) == F.col("__key"), "left_anti")
     return kept.select(*rcols, *_nulls_like(left, lcols))
