@@ -34,8 +34,9 @@ def envelope_row_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, roster_path: str, quarantine_path: str) -> DataFrame:
     """Write the left roster and the quarantine, as two concurrent jobs; return the roster read back."""
+    judged = fp.classified(pages)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        done = [pool.submit(write_parquet, fp.quarantine(pages), quarantine_path), pool.submit(write_parquet, fp.ingest(pages), roster_path)]
+        done = [pool.submit(write_parquet, fp.bad_of(judged), quarantine_path), pool.submit(write_parquet, fp.ingest(pages, judged=judged), roster_path)]
         for f in done:
             f.result()
     return spark.read.parquet(roster_path)

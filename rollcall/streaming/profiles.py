@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators import profiles
-from rollcall.sources.snapshot import path_exists, snapshot
-from rollcall.streaming.common import epoch_path, start
+from rollcall.sources.snapshot import persisted, snapshot
+from rollcall.sources.stored_table import StoredTable, newest_by
+from rollcall.streaming.common import start
 
-COUNTS_SCHEMA = "emd5 string, entry string, rows bigint, epoch bigint"
-PROFILE_SCHEMA = "emd5 string, left_json string, right_json string, epoch bigint"
+COUNTS_SCHEMA = "emd5 string, entry string, rows bigint"
+PROFILE_SCHEMA = "emd5 string, left_json string, right_json string"
+
+_newest = newest_by("emd5", "left_json", "right_json")
 
 
 def profile_stream(
@@ -23,35 +26,46 @@ def profile_stream(
     right_counts_path: str,
     multiplicity: str = "pairs",
     trigger: dict | None = None,
+    compact_every: int = 0,
 ) -> StreamingQuery:
     """Start upserting the profile rows of shared keys that receive feed records.
 
     Each micro-batch adds its per (key, entry) counts to ``counts_path``; the
     keys it touched are then re-profiled from all their counts so far and the
     fixed right roster's counts (saved once at ``right_counts_path``), and
-    written as those keys' newest profile version under ``profile_path``.
+    written as those keys' newest profile version under ``profile_path``.  Both
+    tables are compacted after every ``compact_every`` micro-batches (0: never), so
+    that a micro-batch doesn't read ever more increments.
     """
     spark = feed.sparkSession
     right = snapshot(spark, lambda: profiles.entry_counts(registry), right_counts_path)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        delta = profiles.entry_counts(batch)
-        delta.write.mode("overwrite").parquet(epoch_path(counts_path, epoch_id))
-        seen = spark.read.schema(COUNTS_SCHEMA).parquet(counts_path).where(F.col("epoch") <= epoch_id)
-        touched = spark.read.schema(COUNTS_SCHEMA).parquet(epoch_path(counts_path, epoch_id)).select("emd5").distinct()
-        left = seen.join(touched, "emd5", "left_semi").select("emd5", "entry", F.col("rows").alias("m"), F.lit(0).cast("bigint").alias("n"))
-        r = right.join(touched, "emd5", "left_semi").select("emd5", "entry", F.lit(0).cast("bigint").alias("m"), F.col("rows").alias("n"))
-        counts = left.unionByName(r).groupBy("emd5", "entry").agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
-        rows = profiles.profile_from_lists(profiles.lists_from_counts(counts), multiplicity)
-        rows.write.mode("overwrite").parquet(epoch_path(profile_path, epoch_id))
+        with persisted(profiles.entry_counts(batch)) as (delta,):
+            StoredTable(spark, counts_path, COUNTS_SCHEMA).add(delta, epoch_id)
+            seen = StoredTable(spark, counts_path, COUNTS_SCHEMA).read()
+            touched = delta.select("emd5").distinct()
+            left = seen.join(touched, "emd5", "left_semi").select("emd5", "entry", F.col("rows").alias("m"), F.lit(0).cast("bigint").alias("n"))
+            r = right.join(touched, "emd5", "left_semi").select("emd5", "entry", F.lit(0).cast("bigint").alias("m"), F.col("rows").alias("n"))
+            counts = left.unionByName(r).groupBy("emd5", "entry").agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
+            rows = profiles.profile_from_lists(profiles.lists_from_counts(counts), multiplicity)
+            StoredTable(spark, profile_path, PROFILE_SCHEMA).add(rows, epoch_id)
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            compact_profiles(spark, profile_path, counts_path)
 
     return start(feed, handle, checkpoint, trigger=trigger)
 
 
+def compact_profiles(spark: SparkSession, profile_path: str, counts_path: str) -> list[str]:
+    """Compact the profile table and the counts behind it, between micro-batches.
+
+    Returns folders of earlier runs that nothing reads any more.
+    """
+    total = lambda rows: rows.groupBy("emd5", "entry").agg(F.sum("rows").alias("rows"))
+    unused = StoredTable(spark, profile_path, PROFILE_SCHEMA).compact(_newest)
+    return unused + StoredTable(spark, counts_path, COUNTS_SCHEMA).compact(total)
+
+
 def current_profile(spark: SparkSession, profile_path: str) -> DataFrame:
     """The profile table as upserted so far: each key's newest version."""
-    if not path_exists(spark, profile_path):
-        return spark.createDataFrame([], "emd5 string, left_json string, right_json string")
-    versions = spark.read.schema(PROFILE_SCHEMA).parquet(profile_path)
-    newest = versions.groupBy("emd5").agg(F.max_by(F.struct("left_json", "right_json"), "epoch").alias("p"))
-    return newest.select("emd5", F.col("p.left_json").alias("left_json"), F.col("p.right_json").alias("right_json"))
+    return _newest(StoredTable(spark, profile_path, PROFILE_SCHEMA).read())

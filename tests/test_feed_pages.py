@@ -106,6 +106,34 @@ def test_text_after_the_value_is_malformed(spark):
     assert reasons == dict.fromkeys(range(4), "malformed")
 
 
+def test_only_strict_json_is_good(spark):
+    # Made-up bodies with the reason that each is set aside for.
+    bodies = {
+        "{'rows':[{'id':1}]}": "malformed",
+        """{"rows":[{"id":1}],'num_rows':1}""": "malformed",
+        '{"rows":[{"name":"a\tb"}]}': "malformed",
+        '{"rows":[{"name":"\\x"}]}': "malformed",
+        '{"rows":[{"id":01}]}': "malformed",
+        '{"rows":[{"id":NaN}]}': "malformed",
+        '{"rows":[{"id":1},]}': "malformed",
+        '{"error":"a\tb"}': "malformed",
+        "{'error':1}": "malformed",
+        "null": "no_rows",
+        " 5 ": "no_rows",
+        '"text"': "no_rows",
+        "[{}]": "no_rows",
+        '{"rows":null}': "no_rows",
+    }
+    reasons = {r.fetch_id: r.reason for r in fp.quarantine(page(spark, list(bodies) + ['{"rows":[{"name":"it\'s"}]}'])).collect()}
+    assert reasons == dict(enumerate(bodies.values()))
+
+
+def test_nested_values_keep_their_numbers(spark):
+    body = '{"rows":[{"address":{"a":1.50,"b":["x",2e3]},"id":1.50,"job":"\\u0001","name":"1.50"}]}'
+    got = fp.unwrap_envelopes(page(spark, [body])).first()
+    assert (got.address, got.id, got.job, got.name) == ('{"a":1.50,"b":["x",2e3]}', "1.50", "\1", "1.50")
+
+
 def test_repeated_members_and_exact_numbers(spark):
     # Made-up records with all forms of numbers, beside text that looks like them.
     digits = "123456789012345678901234567890123456789012345678"
