@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.entries import json_entry
+from rollcall.operators.profiles import profile
 
 KEY = "emd5"
 
 # The counts of each key and entry: left (feed) and right (registry), before and after.
 COUNTS = ("left_before", "right_before", "left_after", "right_after")
 
+# What a prefixed left roster calls the columns of its profile.
+LEFT_NAMES = {"left_key": "left_emd5", "left_job": "left_job", "left_company": "left_company"}
+
 
 def entry_history(feed_before: DataFrame, registry_before: DataFrame, feed: DataFrame, registry: DataFrame) -> DataFrame:
     """``emd5``, ``entry`` and how many records of each table have them; records without an entry count as NULL."""
@@ -57,3 +61,19 @@ def profile_changes(history: DataFrame) -> DataFrame:
     count = lambda side, when: F.when(F.col(f"state_{when}") == "both", F.col(f"{side}_{when}")).otherwise(0).alias(f"n_{when}")
     sides = F.inline(F.array(*(F.struct(F.lit(side).alias("side"), count(side, "before"), count(side, "after")) for side in ("left", "right"))))
     return entries.select(KEY, "entry", sides).where("n_before <> n_after").select(KEY, "side", "entry", "n_before", "n_after")
+
+
+def profile_updates(before: DataFrame, after: DataFrame, registry: DataFrame, keys: DataFrame) -> DataFrame:
+    """What changes in the profile of some ``keys`` when the left roster does: ``emd5, change, left_json, right_json``.
+
+    ``change`` is ``insert``, ``update`` or ``delete``; a deleted row has no texts, and
+    stands for the missing one in a stored profile table.
+    """
+    keys = keys.where("emd5 is not null").distinct()
+    only = lambda df, key: df.join(keys.withColumnRenamed("emd5", "__key"), F.col(key) == F.col("__key"), "left_semi")
+    registry = only(registry, "emd5")
+    row = F.struct("left_json", "right_json")
+    old, new = (profile(only(df, "left_emd5"), registry, **LEFT_NAMES).select("emd5", row.alias(name)) for name, df in (("old", before), ("new", after)))
+    both = old.join(new, "emd5", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    return both.select("emd5", change.alias("change"), "new.left_json", "new.right_json")

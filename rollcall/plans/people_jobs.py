@@ -28,7 +28,7 @@ def job_title_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.title_crosswalk(feed_people(spark, tables_dir), registry_people(spark, tables_dir))
 
 
-def entry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _entry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key and profile entry, how many records each roster held at the earlier and the later load."""
     before = (read_table(spark, tables_dir, f"{name}_before") for name in ("feed_people", "registry_people"))
     return changes.entry_history(*before, feed_people(spark, tables_dir), registry_people(spark, tables_dir))
@@ -36,12 +36,12 @@ def entry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile entries that shared people gained or lost between two loads of the rosters."""
-    return changes.profile_changes(entry_history(spark, tables_dir))
+    return changes.profile_changes(_entry_history(spark, tables_dir))
 
 
 def reconcile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many people moved between the rosters from one load to the next; their profile changes are written."""
     out = fresh_path(spark, "changes")
-    history = spark.read.parquet(write_parquet(entry_history(spark, tables_dir), f"{out}/history"))
+    history = spark.read.parquet(write_parquet(_entry_history(spark, tables_dir), f"{out}/history"))
     write_parquet(changes.profile_changes(history), f"{out}/profile_changes")
     return changes.moves(history)

@@ -88,6 +88,12 @@ class StoredTable:
         return [path for path in old if path_exists(self.spark, path)]
 
 
-def newest_by(key: str, *columns: str) -> Callable[[DataFrame], DataFrame]:
-    """A ``merge`` that keeps each key's row of the last increment."""
-    return lambda rows: rows.groupBy(key).agg(F.max_by(F.struct(*columns), "epoch").alias("__row")).select(key, "__row.*")
+def newest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``merge`` that keeps the row of the last increment for each value of the keys."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in (*keys, "epoch")]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "epoch").alias("__row"))
+        return newest.select(*keys, "__row.*").select(*(c for c in rows.columns if c != "epoch"))
+
+    return merge

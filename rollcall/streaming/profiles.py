@@ -14,7 +14,7 @@ from rollcall.streaming.common import start
 COUNTS_SCHEMA = "emd5 string, entry string, rows bigint"
 PROFILE_SCHEMA = "emd5 string, left_json string, right_json string"
 
-_newest = newest_by("emd5", "left_json", "right_json")
+_newest = newest_by("emd5")
 
 
 def profile_stream(
@@ -67,5 +67,5 @@ def compact_profiles(spark: SparkSession, profile_path: str, counts_path: str) -
 
 
 def current_profile(spark: SparkSession, profile_path: str) -> DataFrame:
-    """The profile table as upserted so far: each key's newest version."""
-    return _newest(StoredTable(spark, profile_path, PROFILE_SCHEMA).read())
+    """The profile table as upserted so far: each key's newest version, none if that has no texts."""
+    return _newest(StoredTable(spark, profile_path, PROFILE_SCHEMA).read()).where("left_json is not null")

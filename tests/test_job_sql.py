@@ -2,12 +2,12 @@
 
 import pytest
 
-from rollcall.plans import feed_jobs, job_sql, job_sql_names, people_jobs, pipeline_jobs, roster_jobs
+from rollcall.plans import feed_jobs, job_sql, job_sql_names, people_jobs, pipeline_jobs, recrawl_jobs, roster_jobs
 from tests.compare import diff, duckdb_over, rows_of_duckdb, rows_of_spark
 from tests.conftest import table_dirs
 
 TABLES = ["feed_people", "registry_people", "feed_pages", "feed_people_before", "registry_people_before", "feed_recrawl"]
-MODULES = (roster_jobs, people_jobs, feed_jobs, pipeline_jobs)
+MODULES = (roster_jobs, people_jobs, feed_jobs, recrawl_jobs, pipeline_jobs)
 
 
 def job(name):
