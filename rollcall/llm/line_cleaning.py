@@ -15,6 +15,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 
+# Punctuation of any script, other than what counts as a symbol or a separator.
+SENTENCE_MARK = r"[\p{Po}&&[^#*$%&|<>^~_=\\{}»›•·@/\"']]"
+
 # Phrases of page furniture rather than prose.  Only short lines are held
 # against them: an article may well write about cookies.
 BOILERPLATE = (
@@ -73,7 +76,7 @@ def is_prose(line: Column) -> Column:
         separators = F.regexp_count(line, F.lit("[|»›•·]"))
         return (
             (8 * marks <= characters)
-            & ((blanks < 10) | F.rlike(line, F.lit(r"[.!?;:,…。！？]")))
+            & ((blanks < 10) | F.rlike(line, F.lit(SENTENCE_MARK)))
             & ((separators < 3) | (12 * separators <= blanks))
             & ((blanks >= 20) | ~F.rlike(line, F.lit(BOILERPLATE)))
         )

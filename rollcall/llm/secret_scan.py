@@ -9,7 +9,9 @@ shuffle, no Python.
 
 from __future__ import annotations
 
+import random
 import re
+import string
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -24,7 +26,8 @@ CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
 KEY_FORMS = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9\-]{10,}|sk_(live|test)_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_\-]{35}|glpat-[A-Za-z0-9_\-]{20})$"
 # What a candidate holds besides: a digit, or the start of a known form.
 TELLING = r"[0-9]|AKIA|ASIA|gh[pousr]_|xox[abprs]-|sk_(live|test)_|AIza|glpat-"
-SECRET_NAME = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_\-]?key|access[_\-]?key|private[_\-]?key|auth|credential)"
+# "pass" and "auth" count as whole words only: compass and author are no secrets.
+SECRET_NAME = r"(?i)(pass(word|wd|phrase)|(?<!\p{L})pass(?!\p{L})|pwd|secret|token|api[_\-]?key|access[_\-]?key|private[_\-]?key|auth(?!or)|credential)"
 # Such a name with the sign that assigns a value, and then the value: in quotes, or up to a space or the next assignment.
 ASSIGNS = SECRET_NAME + r"[\\\"']*\s*[=:]+>?\s*"
 ASSIGNED = r"(?=(" + ASSIGNS + r"""("[^"\n]+(?=")|'[^'\n]+(?=')|[\\"']*[^\s"'][^\s"'&;,]*+(?:[&;,](?![\w.\-]+[=:])[^\s"'&;,]*+)*+)))"""
@@ -45,6 +48,7 @@ DICTIONARY = (
 COMMON_PAIRS = r"(?i)(th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|ve|co|me|de|hi|ri|ro|ic|ne|ea|ra|ce)"
 
 # Invented values after a secret's name.  Corpora have few short ones whose nature is certain.
+# Those that are plain words are only secret where code assigns them, not after a colon in prose.
 SECRETS = (
     "hunter2secret", "Tr0ub4dor&3", "CorrectHorseBatteryStaple", "correct horse battery staple", "letmein", "qwerty", "sunshine", "swordfish", "Dragonfly",
     "12345678", "471147", "s3cr3t!", "P@ssw0rd", "Summer2031!", "xK9#mQ2v", "monkey-23", "a8f3k2", "Blue/Sky/42", "iloveyou", "trustnobody", "TIGERLILY",
@@ -53,6 +57,48 @@ NO_SECRETS = (
     "required", "optional", "None", "null", "true", "string", "str", "password", "user_password", "token", "<password>", "${DB_PASSWORD}", "$PASSWORD", "{{ secret }}",
     "********", "xxxxxxxx", "%s", "self.password", "getpass()", "os.environ[KEY]", "the", "is", "der", "les", "please", "enter", "must", "your", "args.token",
 )
+IN_CODE, IN_TEXT = ("password=", 'token = "', 'secret": "', "api_key="), ("pwd: ", "password: ", "secret: ", "pass: ")
+# Words that ordinary names, titles and addresses are made of here.
+ORDINARY = (
+    "how to bake bread at home the long road chapter final garden north by west winter report annual meeting notes river bridge history of music "
+    "photo album travel guide spring recipe market price station library school children story weather morning user account list view index image style main"
+).split()
+
+
+def made_up_findings(seed: int, rounds: int = 80) -> list[tuple[str, str, str, float]]:
+    """Invented candidates with their neighbours, path and label, about half of them secret.
+
+    Corpora label hardly any ordinary long strings.  So titles in addresses, names
+    of files and functions, and digests are put together here as harmless, beside random
+    keys, and digests and passwords after a secret's name.
+    """
+    rng = random.Random(seed)
+    letters = string.ascii_letters + string.digits
+    found = []
+    for _ in range(rounds):
+        words = rng.choices(ORDINARY, k=rng.randint(4, 9))
+        dated = [*words]
+        dated.insert(rng.randrange(len(words)), rng.choice([str(rng.randint(1, 2040)), f"{rng.randint(1990, 2040)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}"]))
+        digest = rng.randbytes(rng.choice([8, 9, 16, 20, 32])).hex()
+        key = "".join(rng.choices(letters + "+/_-" * rng.randint(0, 1), k=rng.randint(20, 44)))
+        # Keys that a service hands out may look like words.
+        start, size = rng.choice([("ghp_", 36), ("AIza", 35), ("glpat-", 20), ("sk_live_", 24)])
+        known = start + "".join(rng.choices(rng.choice([letters, string.ascii_lowercase]), k=size))
+        beside = lambda: rng.choice(["", f"{rng.choice(words)} the . {rng.choice(words)}", "https://www.", f"see {rng.choice(words)}"])
+        found += [
+            (rng.choice("-_/").join(dated), beside(), 0.0),
+            ("".join(w.capitalize() for w in dated).replace("-", ""), beside(), 0.0),
+            (digest, rng.choice(["", "commit fixed", "in revision", f"{rng.choice(words)} is {rng.choice(words)}"]), 0.0),
+            (rng.choice(words), rng.choice(IN_TEXT), 0.0),
+            (rng.choice(NO_SECRETS), rng.choice(IN_CODE + IN_TEXT), 0.0),
+            (key, rng.choice([beside(), rng.choice(IN_CODE + IN_TEXT)]), 1.0),
+            (known, beside(), 1.0),
+            (key[: rng.randint(6, 12)] + str(rng.randint(0, 9)), rng.choice(IN_CODE + IN_TEXT), 1.0),
+            (digest, f"{rng.choice(words)} {rng.choice(IN_CODE + IN_TEXT)}", 1.0),
+            (rng.choice(SECRETS), rng.choice(IN_CODE), 1.0),
+            (rng.choice([v for v in SECRETS if not re.fullmatch("[A-Za-z]?[a-z]+|[A-Z]+", v)]), rng.choice(IN_TEXT), 1.0),
+        ]
+    return [(value, near, "", label) for value, near, label in found]
 
 
 def _features(found: Column) -> dict[str, Column]:
@@ -65,6 +111,11 @@ def _features(found: Column) -> dict[str, Column]:
         "transitions": share(r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])"),
         "common_pairs": share(COMMON_PAIRS),
         "digits": share("[0-9]"),
+        "word_parts": 1 - F.length(F.regexp_replace(value, r"[A-Za-z][a-z]{2,}|(?<![A-Za-z])[a-z]{1,2}(?![A-Za-z])", "")) / length,
+        "digest": holds(value, r"^([0-9a-f]{16,}|[0-9A-F]{16,})$"),
+        "known_form": holds(value, KEY_FORMS),
+        "plain_word": holds(value, PLAIN_WORD),
+        "in_code": holds(near, r"[=\"']"),
         "capitals": share("[A-Z]"),
         "dictionary": 1 - F.length(F.regexp_replace(value, DICTIONARY, "")) / length,
         "test_path": holds(path, r"(?i)(test|example|sample|fixture|doc|mock)"),
@@ -130,20 +181,21 @@ def certain_label(found: Column) -> Column:
 def labelled_findings(docs: DataFrame, text_column: str = "text", path_column: str = "source") -> DataFrame:
     """Candidates of ``docs`` with a certain ``label``, as training data for ``train_forest``.
 
-    Each also comes once without its neighbours, from which the forest learns
-    to judge by characters alone where neighbours say nothing.
+    Known key forms also come once without their neighbours, from which the forest
+    learns to judge by characters alone where neighbours say nothing.
     """
     found = docs.select(F.explode(candidates(F.col(text_column), F.col(path_column).cast("string"))).alias("found"))
     sure = found.withColumn("label", certain_label(F.col("found"))).where("label is not null").select("found.*", "label")
-    return sure.withColumn("near", F.explode(F.array("near", F.lit(""))))
+    alone = sure.where(F.rlike("value", F.lit(KEY_FORMS))).withColumn("near", F.lit(""))
+    return sure.union(alone)
 
 
-def train_forest(findings: DataFrame, trees: int = 20, depth: int = 5, seed: int = 7) -> str:
+def train_forest(findings: DataFrame, trees: int = 20, depth: int = 7, seed: int = 7) -> str:
     """Trains on labelled findings (``value``, ``near``, ``path``, ``label``); returns the forest as Spark SQL.
 
     The expression gives the share of trees that call a candidate a secret,
-    from a struct ``f`` of features.  Half of the weight is on invented examples
-    of short values.  Without findings, the forest is the constant 0.
+    from a struct ``f`` of features.  Half of the weight is on ``made_up_findings``.
+    Without findings, the forest is the constant 0.
     """
     found = F.struct("value", "near", "path")
     columns = _features(found)
@@ -153,7 +205,7 @@ def train_forest(findings: DataFrame, trees: int = 20, depth: int = 5, seed: int
     n = rows.count()
     if not n:
         return "0.0"
-    examples = [(value, near, "", label) for label, values in ((1.0, SECRETS), (0.0, NO_SECRETS)) for value in values for near in ("password=", "pwd: ", 'token = "')]
+    examples = made_up_findings(seed)
     made_up = findings.sparkSession.createDataFrame(examples, "value string, near string, path string, label double").select("label", *[c.alias(name) for name, c in columns.items()])
     rows = rows.withColumn("weight", F.lit(1.0)).unionByName(made_up.withColumn("weight", F.lit(n / len(examples))))
     rows = VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
