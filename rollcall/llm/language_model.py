@@ -29,14 +29,49 @@ BUCKETS = 48
 STEPS = 8
 
 
-def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of some texts, the pairs they end, the tokens before them, and the number of tokens of each text."""
-    hashed = [word_hashes(t) for t in texts]
-    lengths = np.array([len(h) + 1 for h in hashed], np.int64)
-    tokens = np.concatenate([part for h in hashed for part in (h, [END])]) if hashed else np.zeros(0, np.uint64)
-    before = np.roll(tokens, 1)
-    before[np.cumsum(lengths) - lengths] = START
-    return tokens, mixed(before + mixed(tokens)), before, lengths
+def numbered(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order, and each one's place among them.
+
+    Sorting numbers alone is far faster than sorting places by them.  So places
+    are put into the low bits, and only if that confuses numbers with the same
+    high bits, places are sorted after all.
+    """
+    if not len(x):
+        return x, np.zeros(0, np.int64)
+    bits = np.uint64(len(x).bit_length())
+    order = (np.sort(x >> bits << bits | np.arange(len(x), dtype=np.uint64)) & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+    if (x[order[1:]] < x[order[:-1]]).any():
+        order = np.argsort(x)
+    ordered = x[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    place = np.empty(len(x), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ordered[new], place
+
+
+class Tokens:
+    """All tokens of some texts as numbers: ``words`` and ``pairs`` are distinct, ``word`` and ``pair`` say which each token is and ends."""
+
+    def __init__(self, texts: list[str | None]):
+        hashed = [word_hashes(t) for t in texts]
+        self.lengths = np.array([len(h) + 1 for h in hashed], np.int64)
+        tokens = np.concatenate([part for h in hashed for part in (h, [END])]) if hashed else np.zeros(0, np.uint64)
+        before = np.roll(tokens, 1)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        before[self.starts] = START
+        self.words, self.word = numbered(tokens)
+        self.pairs, self.pair = numbered(mixed(before + mixed(tokens)))
+
+    def counts(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often the texts chosen by a mask have each word and each pair."""
+        chosen = np.repeat(texts, self.lengths)
+        return np.bincount(self.word[chosen], minlength=len(self.words)), np.bincount(self.pair[chosen], minlength=len(self.pairs))
+
+    def context_counts(self, word_counts: np.ndarray, n_documents: int) -> np.ndarray:
+        """How often each token's context occurs in training: the word before it, or a text's start."""
+        found = np.roll(word_counts[self.word], 1)
+        found[self.starts] = n_documents
+        return found
 
 
 def _packed(sorted_numbers: np.ndarray) -> bytes:
@@ -48,15 +83,6 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).reshape(-1), dtype=np.uint64)
 
 
-def _questions(texts: list[str | None], learn: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """A block's distinct words, then pairs, with how often its training documents have them."""
-    tokens, pairs, _, lengths = _tokens(texts)
-    counted = np.repeat(learn, lengths)
-    for kind, all_ in ((WORDS, tokens), (PAIRS, pairs)):
-        keys = np.unique(all_)
-        yield kind, keys, np.bincount(np.searchsorted(keys, all_[counted]), minlength=len(keys)).astype(np.uint32)
-
-
 @dataclass
 class Interpolation:
     """Totals of the training tokens, and for each context bucket the weights of pairs, words and chance."""
@@ -67,34 +93,35 @@ class Interpolation:
     weights: np.ndarray  # (BUCKETS, 3)
 
 
-def count_ngrams(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 10_000_000) -> tuple[DataFrame, DataFrame]:
+def count_ngrams(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 10_000_000, range_bytes: int = 60_000_000) -> tuple[DataFrame, DataFrame]:
     """Counts words and pairs of the documents for which ``learn`` holds.
 
     Returns the documents with their blocks, and the written answers to these.
-    ``block_bytes`` is the text that a task holds at once; blocks and
-    ranges both grow in number with the corpus, so use larger ones for more than
-    some terabytes.
+    ``block_bytes`` is the text that a task holds at once, and ``range_bytes`` the
+    text whose words or pairs one task sums up.  Texts are dealt into blocks by
+    id and text, so null or repeated ids don't gather.
     """
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    blocks = max(1, -(-size // block_bytes))
+    blocks, ranges = max(1, -(-size // block_bytes)), max(1, -(-size // range_bytes))
     rows = docs.select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), F.pmod(F.xxhash64(id_column), F.lit(blocks)).alias("block")
+        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), F.pmod(F.xxhash64(id_column, text_column), F.lit(blocks)).alias("block")
     )
 
     def ask(block: pa.Table) -> pa.Table:
         found: dict = {k: [] for k in ("block", "kind", "range", "keys", "counts")}
-        for kind, keys, counts in _questions(block.column("text").to_pylist(), block.column("learn").to_numpy()):
+        tokens = Tokens(block.column("text").to_pylist())
+        for kind, keys, counts in zip((WORDS, PAIRS), (tokens.words, tokens.pairs), tokens.counts(block.column("learn").to_numpy()), strict=True):
             # Hashes are even, so equal ranges of them hold about as many keys.
-            cuts = np.searchsorted(keys, np.array([(k << 64) // blocks for k in range(blocks)], np.uint64)).tolist() + [len(keys)]
+            cuts = np.searchsorted(keys, np.array([(k << 64) // ranges for k in range(ranges)], np.uint64)).tolist() + [len(keys)]
             for k, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
                 if start < end:
-                    for name, value in zip(found, (block.column("block")[0].as_py(), kind, k, _packed(keys[start:end]), counts[start:end].tobytes()), strict=True):
+                    for name, value in zip(found, (block.column("block")[0].as_py(), kind, k, _packed(keys[start:end]), counts[start:end].astype(np.uint32).tobytes()), strict=True):
                         found[name].append(value)
         return pa.table(found, schema=pa.schema([("block", pa.int64()), ("kind", pa.int32()), ("range", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
 
     def answer(questions: pa.Table) -> pa.Table:
         keys = [_unpacked(k) for k in questions.column("keys").to_pylist()]
-        every, place = np.unique(np.concatenate(keys), return_inverse=True)
+        every, place = numbered(np.concatenate(keys))
         counts = np.bincount(place, np.concatenate([np.frombuffer(c, np.uint32) for c in questions.column("counts").to_pylist()]), len(every)).astype(np.uint64)
         ends = np.cumsum([len(k) for k in keys])[:-1]
         totals = [[int(x)] + [0] * (len(keys) - 1) for x in (counts.sum(), (counts > 0).sum())]
@@ -139,22 +166,20 @@ def learn_weights(rows: DataFrame, answers: DataFrame, every: int = 1) -> Interp
     n_documents = rows.where("learn").count()
 
     def tally(block: pa.Table, known: pa.Table) -> pa.Table:
-        texts = block.column("text").to_pylist()
-        learn = block.column("held").to_numpy()
-        (_, words, own_words), (_, pairs, own_pairs) = _questions(texts, learn)
-        tokens, ended, before, lengths = _tokens(texts)
-        held = np.repeat(learn, lengths)
-        tokens, ended, before = tokens[held], ended[held], before[held]
+        tokens = Tokens(block.column("text").to_pylist())
+        chosen = block.column("held").to_numpy()
+        own_words, own_pairs = tokens.counts(chosen)
         word_counts, pair_counts = _counts_of(known, WORDS) - own_words, _counts_of(known, PAIRS) - own_pairs
-        context = _context_counts(words, word_counts, before, n_documents - int(learn.sum()))
-        others = n_tokens - len(tokens)
-        bucket, by_pair, by_word = _parts(pair_counts[np.searchsorted(pairs, ended)], context, word_counts[np.searchsorted(words, tokens)], others)
+        held = np.repeat(chosen, tokens.lengths)
+        context = tokens.context_counts(word_counts, n_documents - int(chosen.sum()))[held]
+        others = n_tokens - int(held.sum())
+        bucket, by_pair, by_word = _parts(pair_counts[tokens.pair[held]], context, word_counts[tokens.word[held]], others)
         step = lambda p: np.where(p > 0, np.round(STEPS * np.log10(np.maximum(p, 1e-30))), 1).astype(np.int64)
         cells, n = np.unique(np.stack([bucket, step(by_pair), step(by_word)], 1), axis=0, return_counts=True)
         return pa.table({"bucket": cells[:, 0], "by_pair": cells[:, 1], "by_word": cells[:, 2], "n": n.astype(np.int64)})
 
     held_out = F.col("block") % every == 0
-    held = F.col("learn") & (F.pmod(F.xxhash64("id", F.lit("held out")), F.lit(10)) == 0)
+    held = F.col("learn") & (F.pmod(F.xxhash64("id", "text", F.lit("held out")), F.lit(10)) == 0)
     cells = rows.where(held_out).withColumn("held", held).groupBy("block").cogroup(answers.where(held_out).groupBy("block")).applyInArrow(tally, "bucket long, by_pair long, by_word long, n long")
     table = cells.groupBy("bucket", "by_pair", "by_word").agg(F.sum("n").alias("n")).orderBy("bucket", "by_pair", "by_word").toPandas()
     return Interpolation(n_tokens, n_words, n_documents, expectation_maximisation(*(table[c].to_numpy() for c in ("bucket", "by_pair", "by_word", "n")), n_words))
@@ -180,12 +205,6 @@ def expectation_maximisation(bucket: np.ndarray, by_pair: np.ndarray, by_word: n
     return weights
 
 
-def _context_counts(words: np.ndarray, counts: np.ndarray, before: np.ndarray, n_documents: int) -> np.ndarray:
-    """How often each token's context occurs in training: a word before it, or a text's start."""
-    place = np.minimum(np.searchsorted(words, before), len(words) - 1)
-    return np.where(before == START, n_documents, counts[place])
-
-
 def score_documents(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", smoothing: float = 0.1) -> DataFrame:
     """The model's log10 probability of every whole text.
 
@@ -204,24 +223,22 @@ def score_documents(docs: DataFrame, learn: Column, id_column: str = "doc_id", t
     model = learn_weights(rows, answers)
 
     def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        tokens, ended, before, lengths = _tokens(block.column("text").to_pylist())
-        words, pairs = np.unique(tokens), np.unique(ended)
+        tokens = Tokens(block.column("text").to_pylist())
         word_counts, pair_counts = _counts_of(known, WORDS), _counts_of(known, PAIRS)
-        own = word_counts[np.searchsorted(words, tokens)]
-        bucket, by_pair, by_word = _parts(pair_counts[np.searchsorted(pairs, ended)], _context_counts(words, word_counts, before, model.n_documents), own, model.n_tokens)
+        own = word_counts[tokens.word]
+        bucket, by_pair, by_word = _parts(pair_counts[tokens.pair], tokens.context_counts(word_counts, model.n_documents), own, model.n_tokens)
         weights = model.weights[bucket]
         chance = weights[:, 0] * by_pair + weights[:, 1] * by_word + weights[:, 2] / (model.n_words + 1)
         base = np.log10((own + smoothing) / (model.n_tokens + smoothing * (model.n_words + 1)))
-        starts = np.cumsum(lengths) - lengths
         return pa.table(
             {
                 "id": block.column("id"),
                 "learned": block.column("learn"),
-                "n_tokens": lengths,
-                "n_known": np.add.reduceat((own > 0).astype(np.int64), starts),
-                "train_tokens": np.full(len(lengths), model.n_tokens, np.int64),
-                "base_score": np.add.reduceat(base, starts),
-                "score": np.add.reduceat(np.log10(chance), starts),
+                "n_tokens": tokens.lengths,
+                "n_known": np.add.reduceat((own > 0).astype(np.int64), tokens.starts),
+                "train_tokens": np.full(len(tokens.lengths), model.n_tokens, np.int64),
+                "base_score": np.add.reduceat(base, tokens.starts),
+                "score": np.add.reduceat(np.log10(chance), tokens.starts),
             }
         )
 

@@ -31,7 +31,8 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     total = np.full(last, width, np.uint64)
     for k in range(width):
         total += words[k : k + last] * _ODD[k]
-    return np.unique(mixed(total))
+    ordered = np.sort(mixed(total))
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
 
 
 def sketches(sets: list[np.ndarray], bins: int) -> np.ndarray:

@@ -37,3 +37,22 @@ def test_mix_takes_null_and_repeated_ids_as_often_as_others(spark):
 def test_documents_stay_when_no_language_is_known(spark):
     docs = documents(spark, [(1, words(0, 50)), (2, "12 !?"), (3, None), (4, "Ein Satz.")])
     assert sorted((r["doc_id"], r["lang"]) for r in corpus_pipeline.known_languages(spark, docs, "").collect()) == [(1, None), (4, None)]
+
+
+def test_credentials_are_redacted_and_lengths_follow(spark):
+    # Made-up credentials; values labelled as sure by their form are what the forest learns from.
+    keys = [f"the key AKIA{'QZXW' * 3}{k:04d} opens it" for k in range(30)]
+    rows = [*enumerate(keys), (100, None), (101, ""), (102, "Nothing here. The secret: patience.")]
+    found = {r["doc_id"]: r for r in corpus_pipeline.without_secrets(spark, documents(spark, rows), "").collect()}
+    assert found[3]["text"] == "the key [SECRET] opens it" and found[3]["n_chars"] == 25
+    assert [found[k]["text"] for k in (100, 101, 102)] == [None, "", rows[-1][1]]
+
+
+def test_all_documents_are_packed(spark):
+    pieces = corpus_pipeline.packed(spark, documents(spark, [(1, "a b"), (2, None), (1, "a b")]).coalesce(1), "").collect()
+    assert Counter(r["doc_id"] for r in pieces) == {1: 2, 2: 1} and len({r["sequence_id"] for r in pieces}) == 1
+
+
+def test_a_run_without_documents(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
