@@ -6,6 +6,7 @@ but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,13 +28,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def numbered(docs: DataFrame) -> DataFrame:
     """The documents with a ``row number`` of their own, also where ``doc_id`` is null or repeated.
 
-    They are written with it, as numbers given anew could differ.
+    It is the row's place in the Parquet files that ``docs`` comes from, so it is the
+    same whenever they are read.  Other documents are written first.
     """
-    return saved(docs.withColumn("row number", F.monotonically_increasing_id()), "numbered")
+    place = F.struct("doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.select(*docs.columns, place.alias("row number"))
+    except AnalysisException:
+        return saved(docs, "numbered").select(*docs.columns, place.alias("row number"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group that shares at least 80 % of its five-word sequences: the first in the table."""
+    """Keeps one document of each group that shares at least 80 % of its five-word sequences: the one with the smallest id."""
     rows = numbered(docs)
     groups = near_duplicates.near_duplicates(rows, percent=80, bands=36, rows=5, id_column="row number")
     return rows.join(groups.where("not kept").select(F.col("id").alias("row number")), "row number", "left_anti").select(docs.columns)
