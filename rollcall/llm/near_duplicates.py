@@ -98,14 +98,72 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         at = upto
     near = 100 * common >= percent * (sizes[:, None] + sizes[None] - common)
     np.fill_diagonal(near, True)
-    first = np.arange(len(sets))
+    return first_reachable(near)
+
+
+def first_reachable(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, which includes every row itself, the first row it reaches."""
+    first = np.arange(len(near))
     while True:
-        lower = np.where(near, first[None], len(sets)).min(1)
+        lower = np.where(near, first[None], len(near)).min(1)
         if (lower == first).all():
             return first
         first = lower
 
 
+def likely_links(sketched: DataFrame, percent: int, together: int) -> DataFrame:
+    """Links (``a``, ``b``) between the rows that agree in a band and look nearly as similar as ``percent``.
+
+    ``sketched`` has ``id``, ``bands`` and ``digits``, the low byte of each sketch
+    number.  Sharing a band says little: among many pages of one template, some always
+    do.  So within each band, all pairs are compared by their share of equal digits,
+    which may fall short of ``percent`` by five standard errors.  A band that more
+    than ``together`` rows share is cut into blocks, compared two by two.  Every
+    comparison returns at most one link for each row.
+    """
+    in_band = sketched.select("id", "digits", F.explode("bands").alias("band"))
+    shared = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", F.ceil(F.col("n") / together).cast("int").alias("blocks"))
+    rows = in_band.join(shared, "band").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Should two cells get the same number, they are only compared together.
+    cell = F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other"))
+    id_type = sketched.schema["id"].dataType
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: pa.Table | None = None
+
+        def links(table: pa.Table) -> pa.RecordBatch:
+            cells, ids = table.column("cell").to_numpy(), table.column("id").combine_chunks()
+            digits = np.frombuffer(b"".join(table.column("digits").to_pylist()), np.uint8).reshape(len(ids), -1)
+            p, n = percent / 100, digits.shape[1]
+            least = n * (p - 5 * (p * (1 - p) / n) ** 0.5)
+            cuts = np.flatnonzero(cells[1:] != cells[:-1]) + 1
+            a, b = [], []
+            for start, end in zip([0, *cuts], [*cuts, len(cells)], strict=True):
+                if end - start > 1:
+                    own = digits[start:end]
+                    first = first_reachable(np.stack([(own == row).sum(1) >= least for row in own]))
+                    moved = np.flatnonzero(first != np.arange(len(own)))
+                    a.append(moved + start)
+                    b.append(first[moved] + start)
+            a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (a, b))
+            return pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
+
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            cells = held.column("cell").to_numpy()
+            whole = int(np.searchsorted(cells, cells[-1])) if len(cells) else 0  # the last cell may go on
+            if whole:
+                yield links(held.slice(0, whole))
+                held = held.slice(whole)
+        if held is not None and held.num_rows:
+            yield links(held)
+
+    cells = rows.select(cell.alias("cell"), "id", "digits").repartition("cell").sortWithinPartitions("cell")
+    return cells.mapInArrow(compare, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)]))
+
+
 def near_duplicates(
     docs: DataFrame,
     percent: int = 85,
@@ -125,8 +183,8 @@ def near_duplicates(
 
     Equal sets are taken together first, so copies cost nothing further on.
     Of the others, those that agree in one of ``bands`` bands of ``rows`` sketch
-    numbers form candidate groups; with the defaults, a pair at 85 % is missed
-    once in a million.  Within a candidate group all pairs are compared exactly,
+    numbers and have similar sketches (``likely_links``) form candidate groups; with
+    the defaults, a pair at 85 % is missed about twice in a million.  Within a candidate group all pairs are compared exactly,
     in blocks of ``together`` sets, and each comparison returns at most one link
     per set, so results grow with the documents, not with the pairs.
 
@@ -141,25 +199,25 @@ def near_duplicates(
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 sets = [shingles(t.as_py(), width) for t in part.column("text")]
-                keys = band_keys(sketches(sets, bands * rows), bands)
+                found = sketches(sets, bands * rows)
+                keys, digits = band_keys(found, bands), found.astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("id"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                         pa.array([k.view(np.int64) if len(s) else None for k, s in zip(keys, sets, strict=True)], pa.list_(pa.int64())),
+                        pa.array([d.tobytes() for d in digits], pa.binary()),
                     ],
-                    ["id", "n_shingles", "same", "bands"],
+                    ["id", "n_shingles", "same", "bands", "digits"],
                 )
 
-    schema = T.StructType([rows_.schema["id"], T.StructField("n_shingles", T.LongType()), T.StructField("same", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType()))])
+    schema = T.StructType([rows_.schema["id"], T.StructField("n_shingles", T.LongType()), T.StructField("same", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("digits", T.BinaryType())])
     sketched = saved(rows_.mapInArrow(sketch, schema), "sketches")
 
     # Of equal sets, the one with the smallest id stands for all.
-    distinct = saved(sketched.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "distinct")
-    in_band = distinct.select("id", F.explode("bands").alias("band"))
-    shared = in_band.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("band", "first")
-    candidates = connected_components(in_band.join(shared, "band").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")))
+    distinct = saved(sketched.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("digits").alias("digits")), "distinct")
+    candidates = connected_components(likely_links(distinct, percent, together))
 
     # Candidate groups, in blocks of a bounded number of sets and of sequences.
     candidates = candidates.join(distinct.select(F.col("id").alias("node"), "n_shingles"), "node")

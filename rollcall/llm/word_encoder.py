@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from array import array
@@ -22,11 +23,30 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-\u012f\u0131-\u024f"
 _PARTS = re.compile(rf"[{_LETTERS}]+| ?[!\"#$%&()*+,\-./:;=>?@\[\\\]^_`{{|}}~]+|\n(?!\s)")
 
 
+# Begins the keys of words and parts without a space before them.  Others begin with a word character.
+_NO_SPACE = "\0"
+# Most words that are met only once are common ones beside a comma, a full stop or a
+# line end.  These marks are taken apart beforehand where they surely are tokens of their own.
+_MARK = re.compile(rf"[,.](?<=[{_LETTERS}][,.])(?=[ \n]\w)")
+_LINE_END = re.compile(rf"\n(?<=[{_LETTERS},.]\n)(?=[{_LETTERS}])")
+_PIECE_START = re.compile(r" (?=[\w\0])")
+
+
+def _pieces(text: str) -> list[str]:
+    """The keys of a text's words and marks, in order."""
+    if _NO_SPACE in text:
+        first, *others = _WORD_START.split(text)
+    else:
+        first, *others = _PIECE_START.split(_LINE_END.sub(" \0\n \0", _MARK.sub(r" \0\g<0>", text)))
+    # The text's start has no space before it.
+    return [_NO_SPACE + first, *others]
+
+
 class WordEncoder:
     """Encodes texts word by word with a vocabulary file of `tokenizers`.
 
-    ``keep`` turns the ids of a word into the value to remember,
-    such that the values of two parts add up to that of the whole.
+    ``keep`` turns the ids of a word into the value to remember: their number, or
+    their bytes.  The values of two parts add up to that of the whole.
     At most about ``most_words`` short words are remembered; those that were not
     met for longest are forgotten.  Longer ones are encoded each time.
     """
@@ -61,10 +81,7 @@ class WordEncoder:
         ends = [0]
         chars = 0
         for text in texts:
-            start = len(words)
-            words += _WORD_START.split(text or "")
-            # The text's start has no space before it; it gets a key of its own.
-            words[start] = (words[start],)
+            words += _pieces(text or "")
             ends.append(len(words))
             chars += len(text or "")
             if chars >= self.batch_chars:
@@ -72,63 +89,87 @@ class WordEncoder:
                 words, ends, chars = [], [0], 0
         yield from self._look_up(words, ends)
 
-    def _look_up(self, words: list, ends: list[int]) -> Iterator[list]:
+    def _look_up(self, words: list[str], ends: list[int]) -> Iterator[list]:
         if len(self._known) > self._most_words // 2:
             self._older, self._known = self._known, {}
-        known, older = self._known, self._older
-        values = list(map(known.get, words))
-        missing = [i for i, value in enumerate(values) if value is None]
-        new = {words[i] for i in missing}
-        known.update((word, older[word]) for word in new if word in older)
-        new -= known.keys()
-        # A word with marks is put together from its parts, most of which are known.
-        parts = {word: found for word in new if (found := _parts_of(word))}
-        whole = {part for found in parts.values() for part in found if part not in known} | (new - parts.keys())
-        self._encode(whole)
-        for word, found in parts.items():
-            value = known[found[0]]
-            for part in found[1:]:
-                value = value + known[part]
-            known[word] = value
-        for i in missing:
-            values[i] = known[words[i]]
-        for word in whole | new:
-            if len(word[0] if isinstance(word, tuple) else word) > self.longest_word:
-                del known[word]
+        # No cycles arise here, but looking for them in the many small lists takes a third of the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            values = list(map(self._known.get, words))
+            if None in values:
+                missing = [i for i, value in enumerate(values) if value is None]
+                found = self._learn({words[i] for i in missing})
+                for i in missing:
+                    values[i] = found[words[i]]
+        finally:
+            if collecting:
+                gc.enable()
         for start, end in zip(ends, ends[1:], strict=False):
             yield values[start:end]
 
-    def _encode(self, words: set) -> None:
-        """Encodes words and remembers their values."""
-        known, keep, tokenize, plain, letters = self._known, self._keep, self._tokenizer.model.tokenize, self._plain, self._letters
-        others: list = []
-        chars = 0
-        for word in words:
-            text, prefix = (word, self._prefix) if isinstance(word, str) else (word[0], self._no_prefix)
-            if plain(text):
-                known[word] = keep([token.id for token in tokenize(prefix + text.translate(letters))])
-                continue
-            others.append(word)
-            chars += len(text)
-            if chars >= self.batch_chars // 4:
-                self._encode_in_full(others)
-                others, chars = [], 0
-        self._encode_in_full(others)
-
-    def _encode_in_full(self, words: list) -> None:
-        texts = [word[0] if isinstance(word, tuple) else " " + word for word in words]
-        for word, encoding in zip(words, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self._known[word] = self._keep(encoding.ids)
-
-
-def _parts_of(word: str | tuple[str]) -> list | None:
+    def _learn(self, new: set[str]) -> dict:
+        """Values of words that are not in use yet, and of the parts that they were put together from."""
+        known, older, plain, found = self._known, self._older, self._plain, {}
+        composed, others = {}, set()
+
+        def simple(word: str) -> bool:
+            """Whether the word's value was found without the library's full preparation."""
+            value = older.get(word)
+            if value is None:
+                if plain(word):
+                    value = self._model_value(self._prefix, word)
+                elif word[0] == _NO_SPACE and plain(word, 1):
+                    value = self._model_value(self._no_prefix, word[1:])
+                else:
+                    return False
+            found[word] = value
+            return True
+
+        for word in new:
+            if not simple(word):
+                # A word with marks is put together from its parts, most of which are known.
+                parts = _parts_of(word)
+                composed[word] = parts
+                for part in parts or [word]:
+                    if part not in known and part not in found and not simple(part):
+                        others.add(part)
+        self._encode_in_full(list(others), found)
+        for word, parts in composed.items():
+            if parts:
+                first, *rest = (found[part] if part in found else known[part] for part in parts)
+                found[word] = sum(rest, first) if isinstance(first, int) else first + b"".join(rest)
+        known.update(found)
+        for word in found:
+            if len(word) > self.longest_word:
+                del known[word]
+        return found
+
+    def _model_value(self, prefix: str, letters: str):
+        return self._keep([token.id for token in self._tokenizer.model.tokenize(prefix + letters.translate(self._letters))])
+
+    def _encode_in_full(self, words: list[str], found: dict) -> None:
+        at = 0
+        while at < len(words):
+            upto, chars = at, 0
+            while upto < len(words) and chars < self.batch_chars // 4:
+                chars += len(words[upto])
+                upto += 1
+            texts = [word[1:] if word[0] == _NO_SPACE else " " + word for word in words[at:upto]]
+            for word, encoding in zip(words[at:upto], self._tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+                found[word] = self._keep(encoding.ids)
+            at = upto
+
+
+def _parts_of(word: str) -> list[str] | None:
     """The keys of the parts that a word can be put together from, if it has several."""
-    text = word if isinstance(word, str) else word[0]
+    spaced = word[0] != _NO_SPACE
+    text = word if spaced else word[1:]
     found = _PARTS.findall(text)
     if len(found) < 2 or sum(map(len, found)) != len(text):
         return None
     # Only the first one can follow the space before the word.
-    return [found[0] if isinstance(word, str) else (found[0],), *((part,) for part in found[1:])]
+    return [found[0] if spaced else _NO_SPACE + found[0], *(_NO_SPACE + part for part in found[1:])]
 
 
 def _id_bytes(ids: list[int]) -> bytes:

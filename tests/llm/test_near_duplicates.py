@@ -89,3 +89,25 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([*zip(chain, chain[1:]), (500, 501), (501, 500), (600, 600)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(200)} | {500: 500, 501: 500}
+
+
+def test_pages_of_one_template_form_no_large_group(spark):
+    rng = random.Random(11)
+    shared = " ".join(f"t{k}" for k in range(100))
+    rows = [(k, shared + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(100))) for k in range(2000)]
+    sets = [nd.shingles(text) for _, text in rows]
+    found = nd.sketches(sets, 180)
+    frame = spark.createDataFrame([(i, k.view(np.int64).tolist(), bytearray(d.tobytes())) for (i, _), k, d in zip(rows, nd.band_keys(found, 30), found.astype(np.uint8), strict=True)], "id long, bands array<long>, digits binary")
+    assert nd.likely_links(frame, 85, 256).count() == 0
+
+
+def test_nearly_all_pairs_at_the_threshold_are_found(spark):
+    rng = random.Random(12)
+    rows = []
+    for k in range(400):  # pairs that share 85 to 88 % of their sequences
+        words = [f"w{rng.randrange(10**6)}" for _ in range(304)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[22:] + [f"w{rng.randrange(10**6)}" for _ in range(rng.choice([20, 22, 24]))]))]
+    got = {r["id"]: r["component_id"] for r in nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = plain_groups(rows, 85)
+    linked = [i for i in want if want[i] != i]
+    assert len(linked) > 300 and sum(got[i] == want[i] for i in linked) / len(linked) >= 0.99 and all(got[i] in (i, want[i]) for i in got)
