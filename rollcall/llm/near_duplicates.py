@@ -121,7 +121,7 @@ def likely_links(sketched: DataFrame, percent: int, together: int) -> DataFrame:
     than ``together`` rows share is cut into blocks, compared two by two.  Every
     comparison returns at most one link for each row.
     """
-    in_band = sketched.select("id", "digits", F.explode("bands").alias("band"))
+    in_band = sketched.select("id", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", F.ceil(F.col("n") / together).cast("int").alias("blocks"))
     rows = in_band.join(shared, "band").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -160,7 +160,8 @@ def likely_links(sketched: DataFrame, percent: int, together: int) -> DataFrame:
         if held is not None and held.num_rows:
             yield links(held)
 
-    cells = rows.select(cell.alias("cell"), "id", "digits").repartition("cell").sortWithinPartitions("cell")
+    # Most bands are shared by none, so digits only follow for the rest.
+    cells = rows.select(cell.alias("cell"), "id").join(sketched.select("id", "digits"), "id").select("cell", "id", "digits").repartition("cell").sortWithinPartitions("cell")
     return cells.mapInArrow(compare, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)]))
 
 
