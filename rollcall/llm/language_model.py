@@ -93,7 +93,7 @@ class Interpolation:
     weights: np.ndarray  # (BUCKETS, 3)
 
 
-def count_ngrams(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 10_000_000, range_bytes: int = 60_000_000) -> tuple[DataFrame, DataFrame]:
+def count_ngrams(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text", block_bytes: int = 10_000_000, range_bytes: int = 20_000_000) -> tuple[DataFrame, DataFrame]:
     """Counts words and pairs of the documents for which ``learn`` holds.
 
     Returns the documents with their blocks, and the written answers to these.
@@ -121,10 +121,12 @@ def count_ngrams(docs: DataFrame, learn: Column, id_column: str = "doc_id", text
 
     def answer(questions: pa.Table) -> pa.Table:
         keys = [_unpacked(k) for k in questions.column("keys").to_pylist()]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        totals = [[0] * len(keys) for _ in range(2)]
         every, place = numbered(np.concatenate(keys))
+        del keys
         counts = np.bincount(place, np.concatenate([np.frombuffer(c, np.uint32) for c in questions.column("counts").to_pylist()]), len(every)).astype(np.uint64)
-        ends = np.cumsum([len(k) for k in keys])[:-1]
-        totals = [[int(x)] + [0] * (len(keys) - 1) for x in (counts.sum(), (counts > 0).sum())]
+        totals[0][0], totals[1][0] = int(counts.sum()), int((counts > 0).sum())
         return pa.table(
             {
                 "block": questions.column("block"),
