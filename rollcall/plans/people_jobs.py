@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import changes, people
+from rollcall.operators import changes, linkage, people
 from rollcall.plans.tables import feed_people, read_table, registry_people
-from rollcall.session import fresh_path
+from rollcall.session import fresh_path, saved
 from rollcall.sinks.files import write_parquet
 
 
@@ -23,6 +23,20 @@ def match_without_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.match_without_key(feed_people(spark, tables_dir), registry_people(spark, tables_dir))
 
 
+def resolve_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person of every record, also without or with several keys; records that name nobody are set aside."""
+    feed, registry = feed_people(spark, tables_dir), registry_people(spark, tables_dir)
+    write_parquet(linkage.unresolvable(feed, registry), f"{fresh_path(spark, 'resolved')}/nameless")
+    return linkage.resolve_people(feed, registry)
+
+
+def link_by_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored registry candidates for unmatched feed records; what each attribute proves is written as a table."""
+    feed, registry = feed_people(spark, tables_dir), registry_people(spark, tables_dir)
+    evidence = saved(linkage.attribute_evidence(feed, registry), "evidence")
+    return linkage.link_by_evidence(feed, registry, evidence)
+
+
 def job_title_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which registry job titles go with each feed job title among shared people."""
     return people.title_crosswalk(feed_people(spark, tables_dir), registry_people(spark, tables_dir))
