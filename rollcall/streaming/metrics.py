@@ -31,6 +31,8 @@ TOTALS_SCHEMA = (
     "n_both bigint, n_left_only bigint, same_attribute_rows bigint, left_null_key_rows bigint, "
     "n_same_keys bigint, right_keys bigint, right_null_key_rows bigint, epoch bigint"
 )
+# Into how many parts the records of one key fall before its repeats meet.
+PARTS_OF_A_KEY = 64
 _RUNNING = ("n_both", "n_left_only", "same_attribute_rows", "left_null_key_rows", "n_same_keys")
 
 
@@ -56,11 +58,12 @@ def metrics_stream(
     right_pairs = right.where(F.col("emd5").isNotNull() & F.col("value").isNotNull()).select("emd5", "value", F.col("rows").alias("n"))
     right_keys = right.where(F.col("emd5").isNotNull()).select("emd5").distinct()
 
-    rows = feed.select(F.col(key).alias("emd5"), F.col(attribute).alias("value"))
+    part = F.pmod(F.xxhash64(*feed.columns), F.lit(PARTS_OF_A_KEY)).alias("part")
+    rows = feed.select(F.col(key).alias("emd5"), F.col(attribute).alias("value"), part)
     raw = rows.select(F.lit("row").alias("kind"), "emd5", "value")
-    first_keys = rows.where(F.col("emd5").isNotNull()).select("emd5").dropDuplicates(["emd5"])
+    first_keys = _first_seen(rows.where(F.col("emd5").isNotNull()))
     agreeing = rows.join(right_pairs.select("emd5", "value"), ["emd5", "value"], "left_semi")
-    first_agreeing = agreeing.select("emd5").dropDuplicates(["emd5"])
+    first_agreeing = _first_seen(agreeing)
     none = F.lit(None).cast("string").alias("value")
     events = raw.unionByName(first_keys.select(F.lit("key").alias("kind"), "emd5", none)).unionByName(
         first_agreeing.select(F.lit("same").alias("kind"), "emd5", none)
@@ -108,6 +111,15 @@ def metrics_stream(
     return start(events, handle, checkpoint, trigger=trigger)
 
 
+def _first_seen(rows: DataFrame) -> DataFrame:
+    """Each ``emd5`` of a stream once, when it first comes.
+
+    Repeats go first within the ``part`` of a key that a record falls into, so a
+    key with many records is spread over the state's partitions.
+    """
+    return rows.select("emd5", "part").dropDuplicates(["emd5", "part"]).select("emd5").dropDuplicates(["emd5"])
+
+
 def _previous(spark: SparkSession, metrics_path: str, epoch_id: int) -> dict:
     zero = {c: 0 for c in _RUNNING}
     if not path_exists(spark, metrics_path):

@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.operators import compare, profiles
 from rollcall.plans.tables import feed_pages, feed_people, registry_people
@@ -83,3 +84,17 @@ def test_profile_stream_restart(spark, tables):
     got = current_profile(spark, f"{base}/profile")
     assert rows_of_spark(got) == rows_of_spark(profiles.profile(feed, reg))
     assert got.count() == got.select("emd5").distinct().count()
+
+
+def test_a_key_of_many_records_is_spread_over_the_state(spark, tmp_path):
+    i = F.col("id")
+    rows = spark.range(3_000).select(F.when(i % 3 > 0, "hot").otherwise(F.md5(i.cast("string"))).alias("emd5"), F.lit("Cook").alias("job"), i.cast("string").alias("name"))
+    rows.repartition(2).write.parquet(f"{tmp_path}/feed")
+    registry = spark.createDataFrame([("hot", "Cook"), ("other", "Cook")], "emd5 string, job string")
+    feed = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/feed")
+    metrics_stream(feed, registry, f"{tmp_path}/metrics", f"{tmp_path}/check", f"{tmp_path}/right", trigger={"availableNow": True}).awaitTermination()
+    row = latest_metrics(spark, f"{tmp_path}/metrics").first()
+    assert (row.n_both, row.n_left_only, row.n_right_only, row.same_attribute_rows) == (1, 1_000, 1, 2_000)
+    state = [spark.read.format("statestore").option("operatorId", k).load(f"{tmp_path}/check") for k in range(4)]
+    held = [s.where("key.emd5 = 'hot'").select("partition_id").distinct().count() for s in state]
+    assert sorted(held)[:2] == [1, 1] and sorted(held)[2] > 4
