@@ -14,10 +14,13 @@ def read_json_records(spark: SparkSession, path: str, fields: Sequence[str] = FE
 
     The schema is fixed: the given field names, all nullable strings, so a
     number is read as its text, a missing field is NULL and other fields are
-    ignored.  A file is one JSON document, so it is parsed by one task;
+    ignored.  A file is one JSON document in UTF-8, so it is parsed by one task;
     parallelism comes from the number of files.
+
+    No JSON text holds a NUL, so each file is one "line" that Spark keeps in memory.
+    With ``multiLine`` it would go back to the file for the text of every number.
     """
-    return spark.read.schema(all_text_schema(fields)).option("multiLine", "true").option("mode", "FAILFAST").json(path)
+    return spark.read.schema(all_text_schema(fields)).option("lineSep", "\0").option("mode", "FAILFAST").json(path)
 
 
 def read_parquet(spark: SparkSession, pattern: str) -> DataFrame:

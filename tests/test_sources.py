@@ -34,6 +34,19 @@ def test_json_records_with_fixed_schema(spark):
     assert (rows[1].id, rows[1].job) == ("x7", "a\\b\nc")
 
 
+def test_numbers_of_json_records_are_read_once(spark):
+    path = os.path.join(scratch(), "a.json")
+    # Made-up records whose numbers keep their text, in a file of many lines.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("[\n" + ",\n".join(f'{{"id": {n}, "sex": 1.50,\n "job": "a"}}' for n in range(20_000)) + "\n]\n")
+    read = lambda: sum(s.getBytesRead() for s in spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics() if s.getScheme() == "file")
+    before = read()
+    df = read_json_records(spark, path)
+    assert df.where("sex = '1.50'").selectExpr("count(distinct id)").first()[0] == 20_000
+    assert read() - before < 3 * os.path.getsize(path)
+    assert df.count() == 20_000
+
+
 def test_parquet_pattern_skips_markers(spark):
     folder = scratch() + "/snap"
     spark.range(10).repartition(3).write.parquet(folder)
