@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollcall.session import fresh_path
+
 # CSV dialect of the profile export: no header, comma separated, a field with
 # a comma or double quote enclosed in double quotes and inner double quotes
 # written as backslash-quote.  White space is kept as it is.
@@ -26,12 +30,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def _in_one_partition(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """``df`` in order in a single partition, whose task only reads rows that many tasks have sorted and packed."""
+    path = fresh_path(df.sparkSession, "export_rows")
+    df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).write.option("compression", "zstd").parquet(path)
+    reader = df.sparkSession.read.schema(df.schema)
+    parts = sorted(unquote(part) for part in reader.parquet(path).inputFiles())
+    return reduce(DataFrame.union, map(reader.parquet, parts)).coalesce(1)
+
+
 def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), files: int = 1) -> str:
     """Replace the export at ``path`` with ``files`` headerless CSV part files (one by default).
 
-    One file means one writing task: the rows are shuffled into a single
-    partition after all upstream work ran in parallel, and sorted there when
-    ``order_by`` is given so that the file is repeatable.  For a large export,
+    One file means one writing task, after all upstream work ran in parallel.
+    With ``order_by`` the file is repeatable; the sorting is done before, by
+    many tasks, so the writing one needs little memory.  For a large export,
     ``files > 1`` range-partitions on ``order_by`` so that many tasks sort and
     write, and the part files in name order are still in ``order_by`` order.
     """
@@ -40,9 +53,7 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), fil
     elif files > 1:
         out = df.repartition(files)
     else:
-        out = df.repartition(1)
-        if order_by:
-            out = out.sortWithinPartitions(*order_by)
+        out = _in_one_partition(df, order_by) if order_by else df.repartition(1)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 

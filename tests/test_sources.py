@@ -149,3 +149,12 @@ def test_csv_export_in_several_ordered_files(spark):
             keys += [line.split(",")[0] for line in fh.read().splitlines()]
     assert keys == sorted(keys) and len(keys) == 1000
     assert read_csv(spark, path, "emd5 string, left_json string, right_json string").count() == 1000
+
+
+def test_the_task_that_writes_one_csv_file_sorts_nothing(spark):
+    from rollcall.sinks.files import _in_one_partition
+
+    rows = _in_one_partition(spark.range(1000).selectExpr("1000 - id AS n"), ["n"])
+    assert "Sort" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.rdd.getNumPartitions() == 1
+    assert [row.n for row in rows.collect()] == list(range(1, 1001))
