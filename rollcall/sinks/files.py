@@ -7,6 +7,7 @@ from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.session import fresh_path
@@ -59,10 +60,17 @@ def write_single_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), fil
 
 
 # Reading back: a quoted empty field is the empty string and an unquoted one
-# NULL, as they were written; a quoted field may span lines.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
+# NULL, as they were written.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an export written by ``write_single_csv`` with the same dialect."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read an export written by ``write_single_csv`` with the same dialect.
+
+    Many tasks share a file, unless a quoted field spans lines: then one task must
+    read the file from its start.  Such a field leaves a line with an open quote.
+    """
+    quotes = F.regexp_replace("value", r'(?s)[^"\\]+|\\.?', "")
+    spans = not spark.read.text(path, lineSep="\n").where(F.length(quotes) % 2 == 1).isEmpty()
+    lines = {"multiLine": "true"} if spans else {"lineSep": "\n"}
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, **lines).csv(path)

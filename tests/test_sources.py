@@ -151,6 +151,36 @@ def test_csv_export_in_several_ordered_files(spark):
     assert read_csv(spark, path, "emd5 string, left_json string, right_json string").count() == 1000
 
 
+def _tasks(spark, group, run) -> list[int]:
+    """How many tasks each stage had of the jobs that ``run`` starts."""
+    spark.sparkContext.setJobGroup(group, group)
+    run()
+    tracker = spark.sparkContext.statusTracker()
+    infos = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return [info.numTasks for info in infos if info]
+
+
+def test_one_csv_file_is_in_order_and_read_by_many_tasks(spark):
+    from rollcall.sinks.files import read_csv, write_single_csv
+
+    path, schema = scratch() + "/export", "emd5 string, left_json string"
+    # Made-up rows; a backslash stands before a quote, and at a field's end.
+    df = spark.range(20_000).selectExpr("md5(cast(id AS string)) AS emd5", r"""concat('["a\\"b\\', id, '\\')  AS left_json""")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        write_single_csv(df, path, order_by=["emd5"])
+        assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
+        back = read_csv(spark, path, schema)
+        assert max(_tasks(spark, "read", lambda: back.write.format("noop").mode("overwrite").save())) > 2
+        keys = [row.emd5 for row in spark.read.schema(schema).csv(path).coalesce(1).collect()]
+        assert keys == sorted(keys)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_the_task_that_writes_one_csv_file_sorts_nothing(spark):
     from rollcall.sinks.files import _in_one_partition
 
