@@ -18,6 +18,7 @@ from rollcall.operators.align import join_keys
 from rollcall.operators.compare import feed_date
 from rollcall.operators.components import connected_components
 from rollcall.operators.people import ATTRIBUTES, KEY, compared_name, names_somebody
+from rollcall.session import saved
 
 # A candidate pair agrees on at least two of these.
 IDENTIFYING = ("name", "birthdate", "address")
@@ -51,13 +52,21 @@ def resolve_people(feed: DataFrame, registry: DataFrame) -> DataFrame:
     compared name and the date if none has a key.  Repeated records stay;
     records with neither are left out (see ``unresolvable``).
 
-    Only distinct pairs of a key and a name with date are followed, so a key
-    with many records costs no more than its different names.
+    Most names with date stand beside one key only and connect nothing.  Links are
+    followed only where one has several keys, so a roster costs little more than
+    grouping its names.
     """
-    records = _records(feed, registry).withColumn("node", F.coalesce("key", "who")).where("node is not null")
-    people = connected_components(records.where("key is not null and who is not null").select(F.col("key").alias("a"), F.col("who").alias("b")))
+    records = _records(feed, registry)
+    keyed, keyless = records.where("key is not null"), records.where("key is null and who is not null")
+    names = records.where("who is not null").groupBy("who").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.bool_or(F.col("key").isNull()).alias("keyless"))
+    names = saved(names.where("first <> last or (keyless and first is not null)"), "names")
+    people = connected_components(keyed.join(names.where("first <> last"), "who", "left_semi").select(F.col("key").alias("a"), F.col("who").alias("b")))
+
+    columns = ("side", "record_id", KEY)
+    nodes = keyless.join(names, "who", "left").select(*columns, F.coalesce("first", "who").alias("node"))
+    nodes = keyed.select(*columns, F.col("key").alias("node")).union(nodes)
     person = F.substring(F.coalesce("component", "node"), 2, 2**31 - 1)
-    return records.join(people, "node", "left").select("side", "record_id", KEY, person.alias("person"))
+    return nodes.join(people, "node", "left").select(*columns, person.alias("person"))
 
 
 def unresolvable(feed: DataFrame, registry: DataFrame) -> DataFrame:

@@ -56,6 +56,20 @@ def test_a_person_is_followed_through_keys_and_names(spark):
     assert aside == {("left", "5", EMPTY_MAIL), ("right", "3", None)}
 
 
+def test_only_names_with_several_keys_are_followed(spark, monkeypatch):
+    feed = feed_rows(spark, [{"id": str(n), "emd5": f"k{n}", "name": f"Ana R{n}", "birthdate": "1980-02-29"} for n in range(50)])
+    registry = registry_rows(spark, [
+        {"person_id": 1, "emd5": "k0", "name": "Ana R1", "birthdate": BORN},
+        {"person_id": 2, "emd5": None, "name": "Ana R1", "birthdate": BORN},
+        {"person_id": 3, "emd5": None, "name": "Ana R7", "birthdate": BORN},
+    ])
+    followed = []
+    monkeypatch.setattr(linkage, "connected_components", lambda links: followed.append(links.count()) or connected_components(links))
+    person = {(r.side, r.record_id): r.person for r in linkage.resolve_people(feed, registry).collect()}
+    assert followed == [2]
+    assert person == {("left", str(n)): f"k{n if n != 1 else 0}" for n in range(50)} | {("right", "1"): "k0", ("right", "2"): "k0", ("right", "3"): "k7"}
+
+
 def test_empty_rosters_give_no_people_and_even_evidence(spark):
     feed, registry = feed_rows(spark, []), registry_rows(spark, [])
     assert linkage.resolve_people(feed, registry).isEmpty()
