@@ -89,25 +89,32 @@ def attribute_evidence(feed: DataFrame, registry: DataFrame) -> DataFrame:
     ``log2(m / u)`` and ``log2((1 - m) / (1 - u))``.
 
     No pair is formed: the numbers of pairs follow from how many records of each
-    roster hold a value, for each key and in all.
+    roster hold a value, for each key and in all.  Equal values of one key are
+    brought together by an MD5 digest of both, which is shorter than they are.
     """
     sides = (("l", feed, feed_date()), ("r", registry, F.col("birthdate")))
-    held = []
-    for side, df, born in sides:
-        each = F.inline(F.array(*(F.struct(F.lit(a).alias("attribute"), v.alias("value")) for a, v in _compared(born).items())))
-        rows = df.select(F.when(names_somebody(), F.col(KEY)).alias("key"), each).where("value is not null")
-        held.append(rows.select("*", *(F.lit(int(side == s)).alias(s) for s in "lr")))
+    held = [
+        df.select(F.when(names_somebody(), F.col(KEY)).alias("key"), *(v.alias(a) for a, v in _compared(born).items()), *(F.lit(int(side == s)).alias(s) for s in "lr"))
+        for side, df, born in sides
+    ]
+    records = saved(held[0].unionByName(held[1]), "compared")
     both = [F.sum(s).alias(s) for s in "lr"]
-    counts = held[0].unionByName(held[1]).groupBy("attribute", "key", "value").agg(*both)
     # Products of counts outgrow 64 bits.
-    pairs = F.col("l").cast("decimal(19,0)") * F.col("r").cast("decimal(19,0)")
-
-    # The condition stands in the sum, not in a filter, so that both branches share one shuffle.
-    of_key = F.col("key").isNotNull()
-    by_key = counts.groupBy("attribute", "key").agg(*both, F.sum(pairs).alias("same"))
-    matched = by_key.groupBy("attribute").agg(F.sum(F.when(of_key, pairs)).alias("n_key"), F.sum(F.when(of_key, F.col("same"))).alias("a_key"))
-    by_value = counts.groupBy("attribute", "value").agg(*both)
-    every = by_value.groupBy("attribute").agg(*both, F.sum(pairs).alias("a_all")).withColumn("n_all", pairs)
+    product = lambda l, r: F.col(l).cast("decimal(19,0)") * F.col(r).cast("decimal(19,0)")
+
+    each = F.inline(F.array(*(F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in ATTRIBUTES)))
+    values = records.select("key", each, "l", "r").where("value is not null")
+    by_value = values.groupBy("attribute", "value").agg(*both)
+    every = by_value.groupBy("attribute").agg(*both, F.sum(product("l", "r")).alias("a_all")).withColumn("n_all", product("l", "r"))
+
+    # The key's length parts it from the value.
+    digest = F.unhex(F.md5(F.concat(F.length("key").cast("string"), F.lit(" "), "key", "value")))
+    of_key = values.where("key is not null").groupBy("attribute", digest.alias("digest")).agg(*both)
+    agreeing = of_key.groupBy("attribute").agg(F.sum(product("l", "r")).alias("a_key"))
+    counts = [F.sum(F.when(F.col(a).isNotNull(), F.col(s))).alias(f"{s}_{a}") for a in ATTRIBUTES for s in "lr"]
+    by_key = records.where("key is not null").groupBy("key").agg(*counts)
+    sums = by_key.agg(*(F.sum(product(f"l_{a}", f"r_{a}")).alias(a) for a in ATTRIBUTES))
+    matched = sums.select(F.inline(F.array(*(F.struct(F.lit(a).alias("attribute"), F.col(a).alias("n_key")) for a in ATTRIBUTES)))).join(agreeing, "attribute", "left")
 
     share = lambda a, n: (F.coalesce(F.col(a).cast("double"), F.lit(0.0)) + 1) / (F.coalesce(F.col(n).cast("double"), F.lit(0.0)) + 2)
     attributes = feed.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, ATTRIBUTES))).alias("attribute"))
@@ -132,15 +139,17 @@ def link_by_evidence(feed: DataFrame, registry: DataFrame, evidence: DataFrame)
     comes once, with its highest score.
 
     A pair meets once for each two attributes it agrees on, and is kept where the first two do.
+    Registry records meet by their hashes alone; only those that do are compared.
     """
     weights = {row["attribute"]: row for row in evidence.collect()}
     unmatched = feed.join(join_keys(registry.where(names_somebody()), KEY), F.col(KEY) == F.col("__key"), "left_anti")
     values = lambda born: [v.alias(a) for a, v in _compared(born).items()]
     left = _by_two(unmatched.select(F.col("id").alias("left_id"), F.col(KEY).alias("left_emd5"), *values(feed_date())).distinct()).alias("l")
-    right = _by_two(registry.select("person_id", *values(F.col("birthdate")))).alias("r")
+    right = registry.select("person_id", *values(F.col("birthdate"))).alias("r")
+    near = left.join(_by_two(right).select(F.col("person_id").alias("near"), F.col("hash").alias("near_hash")), F.col("l.hash") == F.col("near_hash"))
 
     same = {a: F.col(f"l.{a}") == F.col(f"r.{a}") for a in ATTRIBUTES}
     first = F.coalesce(*(F.when(same[a] & same[b], F.lit(k)) for k, (a, b) in enumerate(combinations(IDENTIFYING, 2))))
-    pairs = left.join(right, (F.col("l.hash") == F.col("r.hash")) & (F.col("l.two") == first))
+    pairs = near.join(right, (F.col("near") == F.col("r.person_id")) & (F.col("l.two") == first))
     weighed = (F.when(same[a], F.lit(weights[a]["agree_weight"])).when(~same[a], F.lit(weights[a]["differ_weight"])).otherwise(0.0) for a in ATTRIBUTES)
     return pairs.select("left_id", "left_emd5", "person_id", reduce(add, weighed).alias("score")).groupBy("left_id", "left_emd5", "person_id").agg(F.max("score").alias("score"))

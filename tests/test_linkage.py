@@ -87,6 +87,16 @@ def test_evidence_is_learned_from_matched_people(spark):
     assert tuple(sex)[1:] == pytest.approx((m, u, math.log2(m / u), math.log2((1 - m) / (1 - u))))
 
 
+def test_evidence_shuffles_short_digests(spark):
+    # Made-up records of long addresses and keys; a key and value run together to the same text as another.
+    people = [{"emd5": f"{n:0500}", "address": f"{n:0500}"} for n in range(2000)] + [{"emd5": "ab", "address": "c"}]
+    feed, registry = feed_rows(spark, people), registry_rows(spark, [{"person_id": n, **p} for n, p in enumerate(people[:-1])] + [{"person_id": 9999, "emd5": "a", "address": "bc"}])
+    evidence = linkage.attribute_evidence(feed, registry)
+    address = {r.attribute: r for r in evidence.collect()}["address"]
+    assert (address.m, address.u) == pytest.approx((2001 / 2002, 2001 / (2001 * 2001 + 2)))
+    assert "md5(" in evidence._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_candidates_agree_on_two_of_three(spark):
     ana = {"name": "Ana Ruiz", "address": "1 Elm St", "sex": "F"}
     feed = feed_rows(spark, [
