@@ -68,15 +68,18 @@ def lists_from_counts(counts: DataFrame, keys: DataFrame | None = None) -> DataF
     totals = counts.groupBy(F.col(KEY).alias("__key")).agg(F.sum("m").alias("left_rows"), F.sum("n").alias("right_rows"))
     totals = totals.where("left_rows > 0 and right_rows > 0")
     shared = counts.join(totals, (F.col(KEY) == F.col("__key")) & (F.length(KEY) == F.length("__key")))
+    return _gathered(shared, KEY, "left_rows", "right_rows")
+
+
+def lists_of_shared(counts: DataFrame) -> DataFrame:
+    """``entry_lists`` from per (key, entry) counts that only hold keys of both sides."""
+    return _gathered(counts, KEY, totals=(F.sum("m").alias("left_rows"), F.sum("n").alias("right_rows")))
+
+
+def _gathered(counts: DataFrame, *by: str, totals: tuple[Column, ...] = ()) -> DataFrame:
     has = F.col("entry").isNotNull()
-    return shared.groupBy(KEY, "left_rows", "right_rows").agg(
-        F.array_sort(F.collect_list(F.when(has & (F.col("m") > 0), F.struct(F.col("entry"), F.col("m").alias("cnt"))))).alias(
-            "left_list"
-        ),
-        F.array_sort(F.collect_list(F.when(has & (F.col("n") > 0), F.struct(F.col("entry"), F.col("n").alias("cnt"))))).alias(
-            "right_list"
-        ),
-    )
+    side = lambda n: F.array_sort(F.collect_list(F.when(has & (F.col(n) > 0), F.struct(F.col("entry"), F.col(n).alias("cnt")))))
+    return counts.groupBy(*by).agg(*totals, side("m").alias("left_list"), side("n").alias("right_list"))
 
 
 def profile_from_lists(lists: DataFrame, multiplicity: str = "pairs") -> DataFrame:

@@ -39,17 +39,18 @@ def profile_stream(
     """
     spark = feed.sparkSession
     right = snapshot(spark, lambda: profiles.entry_counts(registry), right_counts_path)
+    none = F.lit(0).cast("bigint")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
+        counts = StoredTable(spark, counts_path, COUNTS_SCHEMA)
         with persisted(profiles.entry_counts(batch)) as (delta,):
-            StoredTable(spark, counts_path, COUNTS_SCHEMA).add(delta, epoch_id)
-            seen = StoredTable(spark, counts_path, COUNTS_SCHEMA).read()
-            touched = delta.select("emd5").distinct()
-            left = seen.join(touched, "emd5", "left_semi").select("emd5", "entry", F.col("rows").alias("m"), F.lit(0).cast("bigint").alias("n"))
-            r = right.join(touched, "emd5", "left_semi").select("emd5", "entry", F.lit(0).cast("bigint").alias("m"), F.col("rows").alias("n"))
-            counts = left.unionByName(r).groupBy("emd5", "entry").agg(F.sum("m").alias("m"), F.sum("n").alias("n"))
-            rows = profiles.profile_from_lists(profiles.lists_from_counts(counts), multiplicity)
-            StoredTable(spark, profile_path, PROFILE_SCHEMA).add(rows, epoch_id)
+            counts.add(delta, epoch_id)
+            # The registry's entries of the touched keys, which also say which of those keys are shared.
+            touched = right.join(delta.select("emd5").distinct(), "emd5", "left_semi")
+            with persisted(touched.select("emd5", "entry", none.alias("m"), F.col("rows").alias("n"))) as (r,):
+                left = counts.read().join(r.select("emd5"), "emd5", "left_semi").select("emd5", "entry", F.col("rows").alias("m"), none.alias("n"))
+                lists = profiles.lists_of_shared(left.unionByName(r).groupBy("emd5", "entry").agg(F.sum("m").alias("m"), F.sum("n").alias("n")))
+                StoredTable(spark, profile_path, PROFILE_SCHEMA).add(profiles.profile_from_lists(lists, multiplicity), epoch_id)
         if compact_every and (epoch_id + 1) % compact_every == 0:
             compact_profiles(spark, profile_path, counts_path)
 

@@ -86,6 +86,15 @@ def test_profile_stream_restart(spark, tables):
     assert got.count() == got.select("emd5").distinct().count()
 
 
+def test_lists_of_shared_keys_need_no_lookup_of_the_keys(spark):
+    counts = spark.createDataFrame([("a", "x", 2, 0), ("a", None, 1, 1), ("a", "y", 1, 3), ("b", "x", 0, 1), ("b", "z", 1, 0)], "emd5 string, entry string, m bigint, n bigint")
+    lists = profiles.lists_of_shared(counts)
+    assert rows_of_spark(lists.select("emd5", "left_rows", "right_rows", "left_list", "right_list")) == rows_of_spark(
+        profiles.lists_from_counts(counts).select("emd5", "left_rows", "right_rows", "left_list", "right_list")
+    )
+    assert lists._jdf.queryExecution().executedPlan().toString().count("Join") == 0
+
+
 def test_a_key_of_many_records_is_spread_over_the_state(spark, tmp_path):
     i = F.col("id")
     rows = spark.range(3_000).select(F.when(i % 3 > 0, "hot").otherwise(F.md5(i.cast("string"))).alias("emd5"), F.lit("Cook").alias("job"), i.cast("string").alias("name"))
