@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +14,18 @@ def epoch_path(base: str, epoch_id: int) -> str:
     return f"{base.rstrip('/')}/epoch={epoch_id}"
 
 
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """A fixed table dealt out and sorted by ``keys`` once, for the lookups of every micro-batch.
+
+    A join on the keys then moves only the micro-batch.  The rows stay on the executors' disks
+    as long as the session; a lost part is made again.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).persist(StorageLevel.DISK_ONLY)
+    kept.count()  # Spark only knows how the rows lie once they are there
+    return kept
+
+
 def start(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

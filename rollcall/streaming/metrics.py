@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.operators import compare
 from rollcall.sources.snapshot import path_exists, snapshot
-from rollcall.streaming.common import epoch_path, start
+from rollcall.streaming.common import dealt, epoch_path, start
 
 TOTALS_SCHEMA = (
     "n_both bigint, n_left_only bigint, same_attribute_rows bigint, left_null_key_rows bigint, "
@@ -55,41 +55,39 @@ def metrics_stream(
     """
     spark = feed.sparkSession
     right = snapshot(spark, lambda: compare.value_counts(registry, key, attribute), right_counts_path)
-    right_pairs = right.where(F.col("emd5").isNotNull() & F.col("value").isNotNull()).select("emd5", "value", F.col("rows").alias("n"))
-    right_keys = right.where(F.col("emd5").isNotNull()).select("emd5").distinct()
+    keyed = right.where(F.col("emd5").isNotNull())
+    right_pairs = dealt(keyed.where(F.col("value").isNotNull()).select("emd5", "value", F.col("rows").alias("n")), "emd5", "value")
+    right_keys = dealt(keyed.select("emd5").distinct(), "emd5").withColumn("held", F.lit(True))
 
     part = F.pmod(F.xxhash64(*feed.columns), F.lit(PARTS_OF_A_KEY)).alias("part")
     rows = feed.select(F.col(key).alias("emd5"), F.col(attribute).alias("value"), part)
-    raw = rows.select(F.lit("row").alias("kind"), "emd5", "value")
-    first_keys = _first_seen(rows.where(F.col("emd5").isNotNull()))
-    agreeing = rows.join(right_pairs.select("emd5", "value"), ["emd5", "value"], "left_semi")
-    first_agreeing = _first_seen(agreeing)
-    none = F.lit(None).cast("string").alias("value")
-    events = raw.unionByName(first_keys.select(F.lit("key").alias("kind"), "emd5", none)).unionByName(
-        first_agreeing.select(F.lit("same").alias("kind"), "emd5", none)
+    # Each record with an agreeing one on the right, and how many it has there.
+    agreeing = rows.join(right_pairs, ["emd5", "value"])
+    one, no_key = F.lit(1).cast("bigint").alias("n"), F.lit(None).cast("string").alias("emd5")
+    events = (
+        rows.where(F.col("emd5").isNull()).select(F.lit("null").alias("kind"), no_key, one)
+        .unionByName(agreeing.select(F.lit("pair").alias("kind"), no_key, "n"))
+        .unionByName(_first_seen(rows.where(F.col("emd5").isNotNull())).select(F.lit("key").alias("kind"), "emd5", one))
+        .unionByName(_first_seen(agreeing).select(F.lit("same").alias("kind"), no_key, one))
     )
 
-    fixed = right.agg(
-        F.count_distinct(F.col("emd5")).alias("right_keys"),
-        F.coalesce(F.sum(F.when(F.col("emd5").isNull(), F.col("rows"))), F.lit(0)).alias("right_null_key_rows"),
-    ).first()
+    no_key_rows = right.where(F.col("emd5").isNull()).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    fixed = {"right_keys": right_keys.count(), "right_null_key_rows": no_key_rows}
 
     written: dict[int, dict] = {}
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        kind = F.col("kind")
-        # One pass over the batch: each record looks up its (key, value) count
-        # on the right, each first-seen key whether the right roster holds it.
-        pairs = right_pairs.select(F.col("emd5").alias("__pk"), F.col("value").alias("__pv"), "n")
-        held = right_keys.select(F.col("emd5").alias("__kk"), F.lit(True).alias("__r"))
-        t = batch.join(pairs, (kind == "row") & (F.col("emd5") == F.col("__pk")) & (F.col("value") == F.col("__pv")), "left")
-        t = t.join(held, (kind == "key") & (F.col("emd5") == F.col("__kk")), "left")
+        # One pass over the batch: it is summed first, to a row for each first-seen key
+        # and one for each other kind, and then the keys are looked up on the right.
+        t = batch.groupBy("kind", "emd5").agg(F.sum("n").alias("n")).join(right_keys, "emd5", "left")
+        total = lambda of: F.coalesce(F.sum(F.when(of, F.col("n"))), F.lit(0))
+        kind, held = F.col("kind"), F.col("held").isNotNull()
         delta = t.agg(
-            F.coalesce(F.sum(F.when(kind == "row", F.col("n"))), F.lit(0)).alias("pairs"),
-            F.count_if((kind == "key") & F.col("__r").isNotNull()).alias("both"),
-            F.count_if((kind == "key") & F.col("__r").isNull()).alias("left_only"),
-            F.count_if((kind == "row") & F.col("emd5").isNull()).alias("nulls"),
-            F.count_if(kind == "same").alias("same_keys"),
+            total(kind == "pair").alias("pairs"),
+            total((kind == "key") & held).alias("both"),
+            total((kind == "key") & ~held).alias("left_only"),
+            total(kind == "null").alias("nulls"),
+            total(kind == "same").alias("same_keys"),
         ).first()
         earlier = [e for e in written if e < epoch_id]
         prev = written[max(earlier)] if earlier else _previous(spark, metrics_path, epoch_id)
@@ -99,8 +97,7 @@ def metrics_stream(
             "same_attribute_rows": prev["same_attribute_rows"] + delta["pairs"],
             "left_null_key_rows": prev["left_null_key_rows"] + delta["nulls"],
             "n_same_keys": prev["n_same_keys"] + delta["same_keys"],
-            "right_keys": fixed["right_keys"],
-            "right_null_key_rows": fixed["right_null_key_rows"],
+            **fixed,
         }
         schema = TOTALS_SCHEMA.rsplit(", ", 1)[0]
         out = spark.createDataFrame([tuple(totals[c.split()[0]] for c in schema.split(", "))], schema)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollcall.operators import compare, profiles
 from rollcall.plans.tables import feed_pages, feed_people, registry_people
 from rollcall.sources import feed_pages as fp
+from rollcall.streaming.common import dealt
 from rollcall.streaming.ingest import current_roster, ingest_stream, read_quarantine
 from rollcall.streaming.metrics import latest_metrics, metrics_stream
 from rollcall.streaming.profiles import current_profile, profile_stream
@@ -95,6 +96,15 @@ def test_lists_of_shared_keys_need_no_lookup_of_the_keys(spark):
     assert lists._jdf.queryExecution().executedPlan().toString().count("Join") == 0
 
 
+def test_a_micro_batch_does_not_move_the_fixed_table(spark):
+    fixed = dealt(spark.range(1_000).select(F.col("id").cast("string").alias("emd5")), "emd5")
+    batch = spark.range(0, 2_000, 3).select(F.col("id").cast("string").alias("emd5"))
+    both = batch.join(fixed.hint("merge"), "emd5")
+    assert both._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+    assert both.count() == 334
+    fixed.unpersist()
+
+
 def test_a_key_of_many_records_is_spread_over_the_state(spark, tmp_path):
     i = F.col("id")
     rows = spark.range(3_000).select(F.when(i % 3 > 0, "hot").otherwise(F.md5(i.cast("string"))).alias("emd5"), F.lit("Cook").alias("job"), i.cast("string").alias("name"))
